@@ -52,6 +52,25 @@ def latest_entries(applied: DataFrame) -> DataFrame:
     )
 
 
+def newer_than(latest: DataFrame, versions: DataFrame) -> DataFrame:
+    """Latest entries that are newer than the version already stored."""
+    stored = versions.select("jail_id", F.struct(*[F.col(c) for c in VERSION]).alias("_stored"))
+    mine = F.struct(*[F.col(c) for c in VERSION])
+    return (
+        latest.join(stored, "jail_id", "left")
+        .where(F.col("_stored").isNull() | (mine > F.col("_stored")))
+        .drop("_stored")
+    )
+
+
+def merge_versions(versions: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Stored entry versions after applying ``batch``."""
+    fresh = batch.select("jail_id", *VERSION)
+    if versions is None:
+        return fresh
+    return versions.join(fresh.select("jail_id"), "jail_id", "left_anti").unionByName(fresh)
+
+
 def dense_numbers(keys: DataFrame, key: str, buckets: int) -> DataFrame:
     """Number distinct ``key`` values 1..n, deterministically.
 

@@ -14,25 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.operators import entries as entry_ops
+from custodia.operators import extract as extract_ops
 from custodia.operators import upsert as ops
 from custodia.session import prepare, work_location
 from custodia.sources.store import read_store, write_store
 from custodia.sources.tables import read_table, read_tables, table_path
 
 ON_ERROR = ("fail", "quarantine")
+# The two kinds of search whose result pages are landed.
+SEARCH_TYPES = ("latest", "current")
 
 
-def applied_batch(typed: DataFrame, booking: DataFrame, on_error: str = "fail") -> DataFrame:
+def applied_batch(
+    typed: DataFrame, booking: DataFrame, on_error: str = "fail", versions: DataFrame | None = None
+) -> DataFrame:
     """Latest applied entry per jail_id with its booking id.
 
-    The result is checkpointed: it feeds the id assignment and all four
-    table merges, and cutting its lineage keeps a lost executor from
-    re-running the whole extraction.
+    With ``versions`` (the entry versions already in the store) an entry
+    only applies when it is newer than the stored one, so pages that land
+    late or twice change nothing.  The result is checkpointed: it feeds the
+    id assignment and all four table merges, and cutting its lineage keeps
+    a lost executor from re-running the whole extraction.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
     applied = ops.gate_pages(typed) if on_error == "fail" else typed.where("valid")
-    return ops.with_ids(ops.latest_entries(applied), booking).checkpoint()
+    latest = ops.latest_entries(applied)
+    if versions is not None:
+        latest = ops.newer_than(latest, versions)
+    return ops.with_ids(latest, booking).checkpoint()
 
 
 def quarantine_rows(typed: DataFrame) -> DataFrame:
@@ -53,22 +63,24 @@ def run_ingest(
     tables: dict[str, DataFrame],
     output: str,
     on_error: str = "fail",
+    versions: DataFrame | None = None,
 ) -> str:
     """Apply extracted entries to ``tables``; write and commit a version.
 
     ``entries`` has page_id, entry_pos, fetched_at, fields, charges, and
     optionally an ``error`` column (page-level extraction errors, which
     reject the page).  Returns the committed version folder, which also
-    holds the per-page report (``pages``), a one-row ``summary`` and, in
-    quarantine mode, ``quarantine``.
+    holds the per-page report (``pages``), a one-row ``summary``, the
+    version of every stored entry (``versions``) and, in quarantine mode,
+    ``quarantine``.
     """
     spark = prepare(spark)
     typed = entry_ops.typed_entries(entries)
     if "error" in entries.columns:
         typed = typed.withColumn("valid", F.col("valid") & F.col("error").isNull())
-    batch = applied_batch(typed, tables["booking"], on_error)
+    batch = applied_batch(typed, tables["booking"], on_error, versions)
     pages = ops.accepted_pages(typed)
-    extra = {"pages": pages}
+    extra = {"pages": pages, "versions": ops.merge_versions(versions, batch)}
     if on_error == "quarantine":
         extra["quarantine"] = quarantine_rows(typed)
     version = write_store(spark, ops.apply_batch(tables, batch), output, extra)
@@ -87,8 +99,8 @@ def ingest_raw_entries(spark: SparkSession, location: str, output: str | None =
     spark = prepare(spark)
     output = output or work_location(spark, "store")
     raw = read_table(spark, location, "raw_entries")
-    version = run_ingest(spark, raw, read_tables(spark, location), output)
-    return ops.store_rows(read_store(spark, output)) if version else None
+    run_ingest(spark, raw, read_tables(spark, location), output)
+    return ops.store_rows(read_store(spark, output))
 
 
 def quarantine_invalid_entries(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -100,6 +112,38 @@ def quarantine_invalid_entries(spark: SparkSession, location: str, output: str |
     return spark.read.parquet(f"{version}/quarantine")
 
 
+def read_pages(spark: SparkSession, location: str, search_types=SEARCH_TYPES) -> DataFrame:
+    """Landed result pages of the given search kinds, with a fixed schema."""
+    kinds = [search_types] if isinstance(search_types, str) else list(search_types)
+    unknown = sorted(set(kinds) - set(SEARCH_TYPES))
+    if unknown or not kinds:
+        raise ValueError(f"search types must be among {SEARCH_TYPES}, got {kinds}")
+    return read_table(prepare(spark), location, "result_pages").where(F.col("search_type").isin(*kinds))
+
+
+def ingest_result_pages(
+    spark: SparkSession, location: str, output: str | None = None, search_types=SEARCH_TYPES
+) -> DataFrame:
+    """Extract, validate, type and upsert landed pages, all-or-nothing per page."""
+    spark = prepare(spark)
+    output = output or work_location(spark, "store")
+    entries = extract_ops.landed_entries(read_pages(spark, location, search_types))
+    run_ingest(spark, entries, read_tables(spark, location), output)
+    return ops.store_rows(read_store(spark, output))
+
+
+def extract_entries(spark: SparkSession, location: str) -> DataFrame:
+    return extract_ops.extract_entries(read_pages(spark, location))
+
+
+def extract_kv_tables(spark: SparkSession, location: str) -> DataFrame:
+    return extract_ops.extract_kv_tables(read_pages(spark, location))
+
+
+def extract_grid_tables(spark: SparkSession, location: str) -> DataFrame:
+    return extract_ops.extract_grid_tables(read_pages(spark, location))
+
+
 def coerce_entries(spark: SparkSession, location: str) -> DataFrame:
     return entry_ops.coerce_entries(read_table(prepare(spark), location, "raw_entries"))
 
