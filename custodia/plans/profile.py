@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custodia.operators import audit as audit_ops
 from custodia.operators import charges as charge_ops
 from custodia.operators import features as feature_ops
 from custodia.operators import profile as ops
@@ -154,3 +155,9 @@ def complete_feature_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def feature_pair_counts(spark: SparkSession, location: str) -> DataFrame:
     return feature_ops.feature_pair_counts(complete_feature_rows(spark, location))
+
+
+# Store quality
+def audit_constraints(spark: SparkSession, location: str) -> DataFrame:
+    """Key, uniqueness, reference, not-null and width violations per table."""
+    return audit_ops.audit_constraints({name: _t(spark, location, name) for name in ("booking", "arrests", "inmates", "charges")})
