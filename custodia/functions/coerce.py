@@ -79,15 +79,36 @@ def normalized_entries(labels: Column) -> Column:
     )
 
 
-def lookup(entries: Column, key: str) -> Column:
-    """Value of the last entry whose normalised key is ``key`` (else NULL)."""
-    return F.try_element_at(F.filter(entries, lambda e: e["k"] == key), F.lit(-1))["v"]
+def normalized_map(labels: Column) -> Column:
+    """The map with normalised keys, or NULL when two labels collide."""
+    keys = F.transform(F.map_keys(labels), normalize_label)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_arrays(keys, F.map_values(labels)))
 
 
-def _all_present(entries: Column, keys) -> Column:
+def labels(m: Column) -> Column:
+    """Normalised view of a label -> text map.
+
+    ``m`` is the keyed map when normalisation creates no duplicate label
+    (the usual case, looked up by key), else NULL and ``e`` holds the
+    ordered normalised entries in which the later duplicate wins.
+    """
+    keyed = normalized_map(m)
+    return F.struct(keyed.alias("m"), F.when(keyed.isNull() & m.isNotNull(), normalized_entries(m)).alias("e"))
+
+
+def lookup(view: Column, key: str) -> Column:
+    """Value of ``key`` in a normalised view (the later duplicate wins)."""
+    by_scan = F.try_element_at(F.filter(view["e"], lambda e: e["k"] == key), F.lit(-1))["v"]
+    return F.when(view["m"].isNotNull(), F.try_element_at(view["m"], F.lit(key))).otherwise(by_scan)
+
+
+def _all_present(view: Column, keys) -> Column:
     """Every key is present with a value.  A NULL value counts as missing."""
-    present = F.transform(F.filter(entries, lambda e: e["v"].isNotNull()), lambda e: e["k"])
-    return F.size(F.array_except(F.array(*[F.lit(k) for k in keys]), present)) == 0
+    wanted = F.array(*[F.lit(k) for k in keys])
+    keyed = F.map_keys(F.map_filter(view["m"], lambda k, v: v.isNotNull()))
+    scanned = F.transform(F.filter(view["e"], lambda e: e["v"].isNotNull()), lambda e: e["k"])
+    present = F.when(view["m"].isNotNull(), keyed).otherwise(scanned)
+    return F.coalesce(F.size(F.array_except(wanted, present)) == 0, F.lit(False))
 
 
 def is_integer_text(text: Column) -> Column:
@@ -144,40 +165,39 @@ def bail_ok(text: Column) -> Column:
     return text.isNull() | (amount == "") | is_integer_text(amount)
 
 
-def typed_charges(charges: Column) -> Column:
-    """Charge maps to typed structs, in page order with duplicates kept."""
+def charge_views(charges: Column) -> Column:
+    """Each charge map as a normalised view, computed once per charge."""
+    return F.transform(charges, labels)
 
-    def one(m: Column) -> Column:
-        e = normalized_entries(m)
-        return F.struct(
-            lookup(e, "charge").alias("charge"),
-            lookup(e, "description").alias("description"),
-            lookup(e, "level").alias("level"),
-            bail_amount(lookup(e, "bail")).alias("bail"),
-            lookup(e, "charge_authority").alias("charge_authority"),
-        )
 
-    return F.transform(charges, one)
+def typed_charges(views: Column) -> Column:
+    """Charge views to typed structs, in page order with duplicates kept."""
+    return F.transform(
+        views,
+        lambda v: F.struct(
+            lookup(v, "charge").alias("charge"),
+            lookup(v, "description").alias("description"),
+            lookup(v, "level").alias("level"),
+            bail_amount(lookup(v, "bail")).alias("bail"),
+            lookup(v, "charge_authority").alias("charge_authority"),
+        ),
+    )
 
 
-def charge_rule_flags(charges: Column) -> dict[str, Column]:
+def charge_rule_flags(views: Column) -> dict[str, Column]:
     """Per-entry flags of the charge rules (true = rule broken)."""
 
-    def missing(m: Column) -> Column:
-        e = normalized_entries(m)
-        return ~_all_present(e, CHARGE_KEYS)
-
-    def bad_level(m: Column) -> Column:
-        level = lookup(normalized_entries(m), "level")
+    def bad_level(v: Column) -> Column:
+        level = lookup(v, "level")
         return level.isNotNull() & (F.length(level) != 1)
 
-    def bad_bail(m: Column) -> Column:
-        bail = lookup(normalized_entries(m), "bail")
+    def bad_bail(v: Column) -> Column:
+        bail = lookup(v, "bail")
         return bail.isNotNull() & ~bail_ok(bail)
 
-    safe = F.coalesce(charges, F.array())
+    safe = F.coalesce(views, F.array())
     return {
-        "missing_charge_key": F.exists(safe, missing),
+        "missing_charge_key": F.exists(safe, lambda v: ~_all_present(v, CHARGE_KEYS)),
         "level_length": F.exists(safe, bad_level),
         "bail_not_integer": F.exists(safe, bad_bail),
     }
@@ -210,9 +230,9 @@ def field_rule_flags(e: Column) -> dict[str, Column]:
     }
 
 
-def broken_rules(fields_entries: Column, charges: Column) -> Column:
+def broken_rules(fields_view: Column, charge_views_col: Column) -> Column:
     """Array of the names of every rule the entry breaks, in rule order."""
-    flags = {**field_rule_flags(fields_entries), **charge_rule_flags(charges)}
+    flags = {**field_rule_flags(fields_view), **charge_rule_flags(charge_views_col)}
     return F.filter(
         F.array(*[F.when(flags[name], F.lit(name)) for name in RULES]), lambda r: r.isNotNull()
     )

@@ -24,16 +24,20 @@ def typed_entries(raw: DataFrame) -> DataFrame:
     """Type every entry and list the rules it breaks (no de-duplication).
 
     Adds the typed person columns, ``recorded`` and ``rules``; ``valid`` is
-    true when no rule is broken.  The raw Jail Id text is kept as
-    ``raw_jail_id`` for reports.
+    true when no rule is broken.  ``jail_id`` is the Jail Id text as
+    extracted (reports of invalid entries show it unchanged).
     """
-    staged = raw.withColumn("_e", C.normalized_entries(F.col("fields")))
-    e = F.col("_e")
+    # Normalise labels once per entry and per charge; later projections
+    # only look values up.
+    staged = raw.withColumns(
+        {"_f": C.labels(F.col("fields")), "_c": C.charge_views(F.col("charges"))}
+    )
+    f, c = F.col("_f"), F.col("_c")
     return staged.select(
-        *[c for c in raw.columns if c not in ("fields", "charges")],
-        *C.typed_person(e),
-        C.typed_charges(F.col("charges")).alias("recorded"),
-        C.broken_rules(e, F.col("charges")).alias("rules"),
+        *[col for col in raw.columns if col not in ("fields", "charges")],
+        *C.typed_person(f),
+        C.typed_charges(c).alias("recorded"),
+        C.broken_rules(f, c).alias("rules"),
     ).withColumn("valid", F.size("rules") == 0)
 
 

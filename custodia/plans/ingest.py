@@ -18,7 +18,7 @@ from custodia.operators import extract as extract_ops
 from custodia.operators import upsert as ops
 from custodia.session import prepare, work_location
 from custodia.sources.store import read_store, write_store
-from custodia.sources.tables import read_table, read_tables, table_path
+from custodia.sources.tables import read_table, read_tables, spread, table_path
 
 ON_ERROR = ("fail", "quarantine")
 # The two kinds of search whose result pages are landed.
@@ -98,7 +98,7 @@ def ingest_raw_entries(spark: SparkSession, location: str, output: str | None =
     """Validate, type and upsert already-extracted entries, all-or-nothing per page."""
     spark = prepare(spark)
     output = output or work_location(spark, "store")
-    raw = read_table(spark, location, "raw_entries")
+    raw = spread(read_table(spark, location, "raw_entries"))
     run_ingest(spark, raw, read_tables(spark, location), output)
     return ops.store_rows(read_store(spark, output))
 
@@ -107,7 +107,7 @@ def quarantine_invalid_entries(spark: SparkSession, location: str, output: str |
     """Lenient ingest: apply valid entries of every page, quarantine the rest."""
     spark = prepare(spark)
     output = output or work_location(spark, "store")
-    raw = read_table(spark, location, "raw_entries")
+    raw = spread(read_table(spark, location, "raw_entries"))
     version = run_ingest(spark, raw, read_tables(spark, location), output, on_error="quarantine")
     return spark.read.parquet(f"{version}/quarantine")
 
@@ -118,7 +118,8 @@ def read_pages(spark: SparkSession, location: str, search_types=SEARCH_TYPES) ->
     unknown = sorted(set(kinds) - set(SEARCH_TYPES))
     if unknown or not kinds:
         raise ValueError(f"search types must be among {SEARCH_TYPES}, got {kinds}")
-    return read_table(prepare(spark), location, "result_pages").where(F.col("search_type").isin(*kinds))
+    pages = read_table(prepare(spark), location, "result_pages").where(F.col("search_type").isin(*kinds))
+    return spread(pages)
 
 
 def ingest_result_pages(
@@ -145,18 +146,18 @@ def extract_grid_tables(spark: SparkSession, location: str) -> DataFrame:
 
 
 def coerce_entries(spark: SparkSession, location: str) -> DataFrame:
-    return entry_ops.coerce_entries(read_table(prepare(spark), location, "raw_entries"))
+    return entry_ops.coerce_entries(spread(read_table(prepare(spark), location, "raw_entries")))
 
 
 def validate_entries(spark: SparkSession, location: str) -> DataFrame:
-    return entry_ops.validate_entries(read_table(prepare(spark), location, "raw_entries"))
+    return entry_ops.validate_entries(spread(read_table(prepare(spark), location, "raw_entries")))
 
 
 def _single_table(spark, location, name, needs):
     """Run the batch for one table alone and write it; returns it with jail_id."""
     spark = prepare(spark)
     tables = read_tables(spark, location, ("booking",) + needs)
-    typed = entry_ops.typed_entries(read_table(spark, location, "raw_entries"))
+    typed = entry_ops.typed_entries(spread(read_table(spark, location, "raw_entries")))
     batch = applied_batch(typed, tables["booking"])
     new_booking = ops.upsert_booking(tables["booking"], batch)
     out = work_location(spark, f"upsert_{name}")
@@ -190,6 +191,6 @@ def upsert_charges(spark: SparkSession, location: str) -> DataFrame:
 def assign_booking_ids(spark: SparkSession, location: str) -> DataFrame:
     """Booking ids of the jail_ids in accepted batches (known keep theirs)."""
     spark = prepare(spark)
-    typed = entry_ops.typed_entries(read_table(spark, location, "raw_entries"))
+    typed = entry_ops.typed_entries(spread(read_table(spark, location, "raw_entries")))
     booking = read_table(spark, location, "booking")
     return ops.assign_booking_ids(ops.gate_pages(typed), booking)

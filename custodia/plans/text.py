@@ -9,16 +9,16 @@ from custodia.operators import charges as charge_ops
 from custodia.operators import classify as ops
 from custodia.operators import text as text_ops
 from custodia.session import prepare, work_location
-from custodia.sources.tables import read_table
+from custodia.sources.tables import read_table, spread
 
 
 def _labelled(spark: SparkSession, location: str) -> DataFrame:
-    flat = charge_ops.charges_flat(read_table(prepare(spark), location, "charges"))
+    flat = charge_ops.charges_flat(spread(read_table(prepare(spark), location, "charges")))
     return charge_ops.label_charges(flat)
 
 
 def _tokens(spark: SparkSession, location: str) -> DataFrame:
-    return text_ops.charge_tokens(charge_ops.charges_flat(read_table(prepare(spark), location, "charges")))
+    return text_ops.charge_tokens(charge_ops.charges_flat(spread(read_table(prepare(spark), location, "charges"))))
 
 
 def charge_tokens(spark: SparkSession, location: str) -> DataFrame:
@@ -68,7 +68,7 @@ def score_charges(spark: SparkSession, location: str, models_root: str | None =
     """
     root = models_root or train_and_save(spark, location)
     loaded = {name: ops.load_classifier(root, name) for name in ops.MODEL_NAMES}
-    flat = charge_ops.charges_flat(read_table(prepare(spark), location, "charges"))
+    flat = charge_ops.charges_flat(spread(read_table(prepare(spark), location, "charges")))
     return ops.score(flat.select("booking_id", "charge_pos", "description"), loaded).select(
         "booking_id", "charge_pos", "drug_pred", "violent_pred"
     )

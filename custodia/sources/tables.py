@@ -109,3 +109,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, location: str, names=STORED) -> dict[str, DataFrame]:
     return {name: read_table(spark, location, name) for name in names}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core before heavy per-row work.
+
+    A small input stored as one Parquet row group is read by one task; a
+    round-robin repartition then lets typing, page parsing or stemming use
+    all cores.  Large inputs already split into at least that many
+    partitions and pass through unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
