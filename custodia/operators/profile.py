@@ -208,3 +208,62 @@ AUTHORITY_COUNTS_SQL = f"""
 SELECT authority, COUNT(*) AS n FROM ({RECORDS_SQL}) WHERE authority <> '' GROUP BY authority
 """
 DESCRIPTION_CARDINALITY_SQL = f"SELECT COUNT(DISTINCT lower(description)) AS n_descriptions FROM ({RECORDS_SQL})"
+
+
+def repeat_bookings(inmates: DataFrame, booking: DataFrame) -> DataFrame:
+    """People (same name and birth date) booked more than once.
+
+    Rows without a birth date are left out: the name alone does not tell
+    people apart.  One partially aggregated ``groupBy`` after one join.
+    """
+    people = inmates.where(F.col("dob").isNotNull() & F.col("name").isNotNull()).select("booking_id", "name", "dob")
+    times = booking.select(F.col("id").alias("booking_id"), "orig_booking_date")
+    return (
+        people.join(times, "booking_id")
+        .groupBy("name", "dob")
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.min("orig_booking_date").alias("first_booking"),
+            F.max("orig_booking_date").alias("last_booking"),
+        )
+        .where(F.col("bookings") > 1)
+    )
+
+
+def agency_key(agency: Column) -> Column:
+    """Agency name folded for comparison: lower case, single inner spaces, trimmed."""
+    return F.trim(F.regexp_replace(F.lower(agency), r"\s+", " "))
+
+
+def agency_variants(arrests: DataFrame) -> DataFrame:
+    """Each recorded agency spelling with its folded name and row count."""
+    return arrests.groupBy(agency_key(F.col("agency")).alias("agency_key"), "agency").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def arrivals_by_hour(booking: DataFrame, tz: str = "America/Los_Angeles") -> DataFrame:
+    """Bookings per hour of the local wall clock; unknown times left out."""
+    local = F.from_utc_timestamp("orig_booking_date", tz)
+    return (
+        booking.where(F.col("orig_booking_date").isNotNull())
+        .groupBy(F.hour(local).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+REPEAT_BOOKINGS_SQL = """
+SELECT i.name, i.dob, COUNT(*) AS bookings, MIN(b.orig_booking_date) AT TIME ZONE 'UTC' AS first_booking,
+       MAX(b.orig_booking_date) AT TIME ZONE 'UTC' AS last_booking
+FROM inmates i JOIN booking b ON b.id = i.booking_id
+WHERE i.dob IS NOT NULL AND i.name IS NOT NULL
+GROUP BY i.name, i.dob HAVING COUNT(*) > 1
+"""
+AGENCY_VARIANTS_SQL = r"""
+SELECT trim(regexp_replace(lower(agency), '\s+', ' ', 'g')) AS agency_key, agency, COUNT(*) AS n
+FROM arrests GROUP BY 1, 2
+"""
+ARRIVALS_BY_HOUR_SQL = """
+SELECT CAST(hour(timezone('America/Los_Angeles', orig_booking_date)) AS INTEGER) AS hour, COUNT(*) AS n
+FROM booking WHERE orig_booking_date IS NOT NULL GROUP BY 1
+"""

@@ -161,3 +161,19 @@ def feature_pair_counts(spark: SparkSession, location: str) -> DataFrame:
 def audit_constraints(spark: SparkSession, location: str) -> DataFrame:
     """Key, uniqueness, reference, not-null and width violations per table."""
     return audit_ops.audit_constraints({name: _t(spark, location, name) for name in ("booking", "arrests", "inmates", "charges")})
+
+
+# Added reviews
+def repeat_bookings(spark: SparkSession, location: str) -> DataFrame:
+    """People with more than one booking, with first and last booking times."""
+    return ops.repeat_bookings(_t(spark, location, "inmates"), _t(spark, location, "booking"))
+
+
+def agency_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Agency spellings grouped by their folded name."""
+    return ops.agency_variants(_t(spark, location, "arrests"))
+
+
+def arrivals_by_hour(spark: SparkSession, location: str) -> DataFrame:
+    """Bookings per hour of the Pacific wall clock."""
+    return ops.arrivals_by_hour(_t(spark, location, "booking"))

@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable; tests that need it fail without it.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -58,6 +59,8 @@ def duck(location: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(value):
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
