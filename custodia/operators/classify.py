@@ -106,23 +106,48 @@ class SmoothIdf(Estimator, HasInputCol, HasOutputCol):
         return ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=self.getInputCol(), outputCol=self.getOutputCol())
 
 
-def featurizer(stop_words=None) -> Pipeline:
-    """The text preparation and TF-IDF stages, to be fitted once."""
+def text_stages(stop_words=None) -> list:
+    """The transformer stages that turn a description into terms."""
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return [
+        DescriptionTokenizer(inputCol="description", outputCol="_tokens"),
+        TokenStemmer(inputCol="_tokens", outputCol="_stems"),
+        StopWordsRemover(
+            inputCol="_stems", outputCol="_terms", stopWords=T.prepare_stop_words(stop_words), caseSensitive=True
+        ),
+    ]
+
+
+def featurizer(stop_words=None) -> Pipeline:
+    """The text preparation and TF-IDF stages as one unfitted pipeline."""
     return Pipeline(
         stages=[
-            DescriptionTokenizer(inputCol="description", outputCol="_tokens"),
-            TokenStemmer(inputCol="_tokens", outputCol="_stems"),
-            StopWordsRemover(
-                inputCol="_stems", outputCol="_terms", stopWords=T.prepare_stop_words(stop_words), caseSensitive=True
-            ),
+            *text_stages(stop_words),
             TopTermsVectorizer(inputCol="_terms", outputCol="_counts"),
             SmoothIdf(inputCol="_counts", outputCol="features"),
         ]
     )
 
 
+def fit_features(rows: DataFrame, stop_words=None):
+    """Fit the TF-IDF stages once; returns (fitted stages, featured rows).
+
+    The terms are computed once and kept while the vocabulary and the
+    document frequencies are fitted, so stemming runs a single time.  The
+    returned rows are persisted; the caller unpersists them.
+    """
+    stages = text_stages(stop_words)
+    terms = PipelineModel(stages=stages).transform(rows).persist()
+    vectorizer = TopTermsVectorizer(inputCol="_terms", outputCol="_counts").fit(terms)
+    counted = vectorizer.transform(terms)
+    weights = SmoothIdf(inputCol="_counts", outputCol="features").fit(counted)
+    featured = weights.transform(counted).drop("_tokens", "_stems", "_terms", "_counts").persist()
+    featured.count()
+    terms.unpersist()
+    return [*stages, vectorizer, weights], featured
+
+
 def _classifier(label: str, n_rows: int) -> LogisticRegression:
     # sum(log-loss) + ||w||^2 / (2C) equals Spark's mean(log-loss) +
     # regParam / 2 * ||w||^2 with regParam = 1 / (C * n).
@@ -135,8 +160,8 @@ def _classifier(label: str, n_rows: int) -> LogisticRegression:
         regParam=1.0 / (INVERSE_REGULARISATION * max(n_rows, 1)),
         elasticNetParam=0.0,
         standardization=False,
-        maxIter=200,
-        tol=1e-8,
+        maxIter=100,
+        tol=1e-6,
     )
 
 
@@ -147,14 +172,13 @@ def train_classifiers(labelled: DataFrame, labels=MODEL_NAMES, stop_words=None)
     column to a boolean ``<label>_pred`` column.
     """
     rows = labelled.where(F.col("description").isNotNull()).select("description", *labels)
-    features_model = featurizer(stop_words).fit(rows)
-    featured = features_model.transform(rows).select("features", *labels).persist()
+    stages, featured = fit_features(rows, stop_words)
     try:
         models = {}
         for label in labels:
             train = featured.where(F.col(label).isNotNull()).withColumn("_label", F.col(label).cast("double"))
             lr = _classifier(label, train.count()).fit(train)
-            models[label] = PipelineModel(stages=[*features_model.stages, lr, PredictionFlag(label=label)])
+            models[label] = PipelineModel(stages=[*stages, lr, PredictionFlag(label=label)])
         return models
     finally:
         featured.unpersist()
