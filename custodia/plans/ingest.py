@@ -42,6 +42,8 @@ def applied_batch(
     latest = ops.latest_entries(applied)
     if versions is not None:
         latest = ops.newer_than(latest, versions)
+    # One row per jail_id; the id assignment reads it three times.
+    latest = latest.checkpoint()
     return ops.with_ids(latest, booking).checkpoint()
 
 
@@ -78,6 +80,9 @@ def run_ingest(
     typed = entry_ops.typed_entries(entries)
     if "error" in entries.columns:
         typed = typed.withColumn("valid", F.col("valid") & F.col("error").isNull())
+    # Typing is the costly per-row step and three outputs read it (the
+    # applied batch, the page report, the quarantine): type once.
+    typed = typed.checkpoint()
     batch = applied_batch(typed, tables["booking"], on_error, versions)
     pages = ops.accepted_pages(typed)
     extra = {"pages": pages, "versions": ops.merge_versions(versions, batch)}
@@ -146,11 +151,12 @@ def extract_grid_tables(spark: SparkSession, location: str) -> DataFrame:
 
 
 def coerce_entries(spark: SparkSession, location: str) -> DataFrame:
-    return entry_ops.coerce_entries(spread(read_table(prepare(spark), location, "raw_entries")))
+    # The de-duplication shuffle already spreads the typing over all cores.
+    return entry_ops.coerce_entries(read_table(prepare(spark), location, "raw_entries"))
 
 
 def validate_entries(spark: SparkSession, location: str) -> DataFrame:
-    return entry_ops.validate_entries(spread(read_table(prepare(spark), location, "raw_entries")))
+    return entry_ops.validate_entries(read_table(prepare(spark), location, "raw_entries"))
 
 
 def _single_table(spark, location, name, needs):
