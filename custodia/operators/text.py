@@ -73,7 +73,7 @@ def tfidf_weights(tokens: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     )
 
 
-def bucketed_rank(df: DataFrame, groups, order, buckets: int = 64) -> DataFrame:
+def bucketed_rank(df: DataFrame, groups, order, buckets: int = 1024) -> DataFrame:
     """Add ``_rank``, 1..n within ``groups`` in (bucket, ``order``) order.
 
     Rows are spread over ``buckets`` hash buckets per group; bucket sizes

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from custodia.functions.coerce import TYPED_COLUMNS
 
 VERSION = ("fetched_at", "page_id", "entry_pos")
+# Hash buckets for numbering new ids: each bucket's keys are ranked by one
+# task, so the count bounds that task's share of a large first load.
+ID_BUCKETS = 1024
 BOOKING_COLS = ("orig_booking_date", "latest_charge_date")
 ARREST_COLS = ("arrest_date", "agency", "location")
 INMATE_COLS = ("name", "dob", "eye_color", "hair_color", "height", "weight", "race", "sex", "occupation")
@@ -91,7 +94,7 @@ def dense_numbers(keys: DataFrame, key: str, buckets: int) -> DataFrame:
     )
 
 
-def assign_booking_ids(keys: DataFrame, booking: DataFrame, buckets: int = 64) -> DataFrame:
+def assign_booking_ids(keys: DataFrame, booking: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
     """(jail_id, booking_id, is_new) for every distinct jail_id of ``keys``.
 
     A stored jail_id keeps its id (the smallest one, should the store hold
@@ -139,7 +142,7 @@ def upsert_charges(charges: DataFrame, batch: DataFrame) -> DataFrame:
     return _replace(charges, rows, "booking_id")
 
 
-def with_ids(latest: DataFrame, booking: DataFrame, buckets: int = 64) -> DataFrame:
+def with_ids(latest: DataFrame, booking: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
     """Attach booking ids to the latest entries (one join on jail_id)."""
     return latest.join(assign_booking_ids(latest, booking, buckets), "jail_id")
 
