@@ -111,6 +111,23 @@ def _all_present(view: Column, keys) -> Column:
     return F.coalesce(F.size(F.array_except(wanted, present)) == 0, F.lit(False))
 
 
+def update_field(df, column: str, key: str, fn):
+    """Replace one value of a map or struct column with ``fn(value)``.
+
+    The key must exist: a struct without the field fails at analysis, and
+    a map row without the key fails when evaluated.
+    """
+    kind = df.schema[column].dataType.typeName()
+    if kind == "struct":
+        return df.withColumn(column, F.col(column).withField(key, fn(F.col(column)[key])))
+    if kind == "map":
+        present = F.map_contains_key(column, F.lit(key))
+        updated = F.transform_values(column, lambda k, v: F.when(k == key, fn(v)).otherwise(v))
+        missing = F.raise_error(F.concat(F.lit("missing key "), F.lit(key)))
+        return df.withColumn(column, F.when(present, updated).otherwise(missing))
+    raise TypeError(f"{column} is a {kind}, not a map or struct")
+
+
 def is_integer_text(text: Column) -> Column:
     return F.coalesce(text.rlike(_INTEGER_TEXT), F.lit(False))
 

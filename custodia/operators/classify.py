@@ -227,8 +227,13 @@ def score(flat: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
 
 
 def accuracy(df: DataFrame, label: str, pred: str) -> DataFrame:
+    """Share of rows with a label whose prediction equals it.
+
+    A missing prediction (no description) counts as wrong.
+    """
     known = df.where(F.col(label).isNotNull())
-    return known.agg(F.avg((F.col(label) == F.col(pred)).cast("double")).alias("accuracy"))
+    right = F.coalesce(F.col(label) == F.col(pred), F.lit(False))
+    return known.agg(F.avg(right.cast("double")).alias("accuracy"))
 
 
 def confusion_counts(df: DataFrame, label: str, pred: str) -> DataFrame:

@@ -174,3 +174,14 @@ def test_extracted_pages_type_like_raw_entries(spark, scale):
     typed = E.typed_entries(X.landed_entries(pages).where("error IS NULL"))
     # Every extracted page entry yields a jail id and a charge list.
     assert typed.where("jail_id IS NULL OR recorded IS NULL").count() == 0
+
+
+def test_update_field_on_map_and_struct(spark):
+    df = spark.createDataFrame([({"a": 1, "b": 2},)], "m map<string,int>")
+    got = C.update_field(df, "m", "b", lambda v: v + 10).first()["m"]
+    assert got == {"a": 1, "b": 12}
+    assert df.first()["m"] == {"a": 1, "b": 2}
+    st = spark.createDataFrame([((1, 2),)], "s struct<a:int,b:int>")
+    assert C.update_field(st, "s", "b", lambda v: v + 10).first()["s"]["b"] == 12
+    with pytest.raises(Exception):
+        C.update_field(df, "m", "c", lambda v: v).collect()
