@@ -95,11 +95,16 @@ def test_each_run_commits_one_complete_version(spark, small_dir, tmp_path):
 def test_single_table_upserts_agree_with_whole_ingest(spark, small_dir, tmp_path):
     whole = {r["jail_id"]: r for r in jobs.ingest_raw_entries(spark, small_dir, str(tmp_path / "s")).collect()}
     booking = {r["jail_id"]: r for r in jobs.upsert_booking(spark, small_dir).collect()}
+    arrests = {r["jail_id"]: r for r in jobs.upsert_arrests(spark, small_dir).collect()}
+    inmates = {r["jail_id"]: r for r in jobs.upsert_inmates(spark, small_dir).collect()}
     charges = {r["jail_id"]: r for r in jobs.upsert_charges(spark, small_dir).collect()}
-    assert set(booking) == set(whole)
+    assert set(booking) == set(whole) == set(arrests) == set(inmates) == set(charges)
     for jail_id, row in whole.items():
         assert booking[jail_id]["id"] == row["booking_id"]
         assert booking[jail_id]["orig_booking_date"] == row["orig_booking_date"]
+        assert arrests[jail_id]["booking_id"] == row["booking_id"]
+        assert (arrests[jail_id]["arrest_date"], arrests[jail_id]["agency"]) == (row["arrest_date"], row["agency"])
+        assert (inmates[jail_id]["weight"], inmates[jail_id]["dob"]) == (row["weight"], row["dob"])
         assert charges[jail_id]["recorded"] == row["recorded"]
 
 
