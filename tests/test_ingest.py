@@ -5,7 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from ingest_reference import ingest as reference_ingest
+from ingest_brute_force import ingest as brute_force_ingest
 from pages import page, person
 
 from custodia.operators import upsert as U
@@ -52,10 +52,10 @@ def normalised(row):
     return out + (None if rec is None else tuple(tuple(x) for x in rec),)
 
 
-def check_against_reference(result, location, all_or_nothing=True):
+def check_against_brute_force(result, location, all_or_nothing=True):
     raw = arrow_rows(location, "raw_entries")
     stored, ids = stored_rows(location)
-    want = reference_ingest(raw, stored, all_or_nothing)
+    want = brute_force_ingest(raw, stored, all_or_nothing)
     got = {r["jail_id"]: r for r in result.collect()}
     assert set(got) == set(want)
     for jail_id, row in want.items():
@@ -67,16 +67,16 @@ def check_against_reference(result, location, all_or_nothing=True):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_raw_entry_ingest_matches_reference(spark, scale, tmp_path):
+def test_raw_entry_ingest_matches_brute_force(spark, scale, tmp_path):
     location = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     result = jobs.ingest_raw_entries(spark, location, str(tmp_path / "store"))
-    check_against_reference(result, location)
+    check_against_brute_force(result, location)
 
 
 def test_quarantine_applies_valid_entries_of_every_page(spark, small_dir, tmp_path):
     out = str(tmp_path / "store")
     quarantine = jobs.quarantine_invalid_entries(spark, small_dir, out)
-    check_against_reference(U.store_rows(read_store(spark, out)), small_dir, all_or_nothing=False)
+    check_against_brute_force(U.store_rows(read_store(spark, out)), small_dir, all_or_nothing=False)
     rows = quarantine.collect()
     assert rows and all(r["rules"] == sorted(set(r["rules"])) and r["rules"] for r in rows)
     assert len({(r["page_id"], r["entry_pos"]) for r in rows}) == len(rows)
