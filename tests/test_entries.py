@@ -185,3 +185,14 @@ def test_update_field_on_map_and_struct(spark):
     assert C.update_field(st, "s", "b", lambda v: v + 10).first()["s"]["b"] == 12
     with pytest.raises(Exception):
         C.update_field(df, "m", "c", lambda v: v).collect()
+
+
+def test_sql_table_function_matches_extraction(spark):
+    html = page([(person("000000401"), [("459 PC", "BURGLARY", "F", "$5.00", "")]), (person("000000402"), [])])
+    pages_frame(spark, [(3, html)]).createOrReplaceTempView("landed_pages")
+    X.register_sql_functions(spark)
+    got = spark.sql(
+        "SELECT p.page_id, e.* FROM landed_pages p, LATERAL extract_page_entries(p.html) e ORDER BY e.entry_pos"
+    ).collect()
+    want = X.extract_entries(pages_frame(spark, [(3, html)])).orderBy("entry_pos").collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
