@@ -206,3 +206,16 @@ def test_result_page_ingest_equals_stream(spark, small_dir, tmp_path):
     batch = jobs.ingest_result_pages(spark, small_dir, str(tmp_path / "b"))
     streamed = stream.ingest_stream(spark, small_dir, str(tmp_path / "s"))
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
+
+
+def test_ingest_ignores_partitioning(spark, small_dir, tmp_path):
+    from custodia.plans.ingest import run_ingest
+    from custodia.sources.tables import read_table, read_tables
+
+    raw = read_table(spark, small_dir, "raw_entries")
+    out = []
+    for parts in (1, 7):
+        store = str(tmp_path / f"p{parts}")
+        run_ingest(spark, raw.repartition(parts), read_tables(spark, small_dir), store)
+        out.append(U.store_rows(read_store(spark, store)))
+    assert out[0].exceptAll(out[1]).count() == 0 and out[1].exceptAll(out[0]).count() == 0
