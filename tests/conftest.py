@@ -70,7 +70,8 @@ def norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v)) for k, v in value.items()))
+        # Structs arrive as Rows from Spark and as dicts from DuckDB.
+        return tuple(norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return norm(tuple(value))
     return value

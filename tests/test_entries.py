@@ -17,6 +17,20 @@ def one(spark, expr, values, kind="string"):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["coerce_entries", "validate_entries"])
+def test_typing_matches_sql(spark, scale, name):
+    import os
+
+    from conftest import assert_same, duck
+
+    from custodia.plans import ingest as jobs
+
+    location = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    sql = {"coerce_entries": E.COERCE_ENTRIES_SQL, "validate_entries": E.VALIDATE_ENTRIES_SQL}[name]
+    assert_same(getattr(jobs, name)(spark, location), duck(location), sql)
+
+
 def test_bail(spark):
     values = ["", "220.00", "1,222,222.00", "13,333,333.13", "$9.99", "$.50", "$0.00", None]
     assert one(spark, C.bail_amount, values) == [None, 220, 1222222, 13333333, 9, None, 0, None]
