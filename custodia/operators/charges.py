@@ -81,3 +81,5 @@ LABEL_CHARGES_SQL = f"""
 SELECT *, {rules.DRUG_SQL} AS drug, {rules.VIOLENT_SQL} AS violent
 FROM ({CHARGES_FLAT_SQL})
 """
+
+CHARGES_TO_JSON_SQL = "SELECT booking_id, CAST(to_json(recorded) AS VARCHAR) AS recorded_json FROM charges"
