@@ -17,3 +17,12 @@ def fetch_lag(spark: SparkSession, location: str) -> DataFrame:
 def late_pages(spark: SparkSession, location: str) -> DataFrame:
     """Fetches that landed after fetches made later than them."""
     return ops.late_pages(read_table(prepare(spark), location, "raw_entries").select("page_id", "fetched_at"))
+
+
+def charge_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Charges added and removed between consecutive listings of a booking."""
+    from custodia.operators.entries import distinct_entries, typed_entries
+    from custodia.operators.history import charge_changes as changes
+
+    raw = read_table(prepare(spark), location, "raw_entries")
+    return changes(typed_entries(distinct_entries(raw)))

@@ -21,3 +21,31 @@ def test_late_pages_across_buckets(spark):
     raw = spark.createDataFrame(rows, "page_id bigint, fetched_at timestamp")
     got = {r["page_id"]: r["delay_hours"] for r in ops.late_pages(raw, buckets=3).collect()}
     assert got == {3: 2.0, 9: 7.0}
+
+
+def test_listing_ranks_match_a_plain_ranking_without_a_per_booking_window(spark, scale_dir):
+    import re
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from custodia.operators.entries import distinct_entries, typed_entries
+    from custodia.operators.history import ranked_listings
+    from custodia.sources.tables import read_table
+
+    typed = typed_entries(distinct_entries(read_table(spark, scale_dir, "raw_entries")))
+    ranked = ranked_listings(typed).select("jail_id", "page_id", "entry_pos", "listing")
+    plain = typed.where("jail_id IS NOT NULL").select(
+        "jail_id", "page_id", "entry_pos",
+        F.row_number().over(Window.partitionBy("jail_id").orderBy("fetched_at", "page_id", "entry_pos")).alias("listing"),
+    )
+    assert ranked.exceptAll(plain).count() == 0 and plain.exceptAll(ranked).count() == 0
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    row_number_keys = re.findall(r"row_number\(\) windowspecdefinition\(([^,]+), ([^,]+),", plan)
+    assert row_number_keys and all("_day" in k for pair in row_number_keys for k in pair[1:])
+
+
+def test_charge_changes_match_sql(spark, scale_dir):
+    from custodia.operators.history import CHARGE_CHANGES_SQL
+
+    assert_same(jobs.charge_changes(spark, scale_dir), duck(scale_dir), CHARGE_CHANGES_SQL)
