@@ -72,7 +72,8 @@ def run_ingest(
     ``entries`` has page_id, entry_pos, fetched_at, fields, charges, and
     optionally an ``error`` column (page-level extraction errors, which
     reject the page).  Returns the committed version folder, which also
-    holds the per-page report (``pages``), a one-row ``summary``, the
+    holds the per-page report (``pages``), a one-row ``summary`` (pages
+    accepted and rejected, entries applied and invalid), the
     version of every stored entry (``versions``) and, in quarantine mode,
     ``quarantine``.
     """
@@ -90,10 +91,14 @@ def run_ingest(
         extra["quarantine"] = quarantine_rows(typed)
     version = write_store(spark, ops.apply_batch(tables, batch), output, extra)
     report = spark.read.parquet(f"{version}/pages")
+    if on_error == "fail":
+        applied = F.when(F.col("accepted"), F.col("entries"))
+    else:
+        applied = F.col("entries") - F.col("invalid_entries")
     report.agg(
         F.count_if("accepted").alias("accepted_pages"),
         F.count_if(~F.col("accepted")).alias("rejected_pages"),
-        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("entries"))), F.lit(0)).alias("accepted_entries"),
+        F.coalesce(F.sum(applied), F.lit(0)).alias("applied_entries"),
         F.coalesce(F.sum("invalid_entries"), F.lit(0)).alias("invalid_entries"),
     ).write.parquet(f"{version}/summary")
     return version

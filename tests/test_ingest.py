@@ -79,6 +79,11 @@ def test_quarantine_applies_valid_entries_of_every_page(spark, small_dir, tmp_pa
     check_against_brute_force(U.store_rows(read_store(spark, out)), small_dir, all_or_nothing=False)
     rows = quarantine.collect()
     assert rows and all(r["rules"] == sorted(set(r["rules"])) and r["rules"] for r in rows)
+    (version,) = committed_versions(spark, out)
+    summary = spark.read.parquet(f"{version}/summary").first()
+    assert summary["invalid_entries"] == len(rows)
+    raw = spark.read.parquet(os.path.join(small_dir, "raw_entries.parquet")).dropDuplicates(["page_id", "entry_pos"])
+    assert summary["applied_entries"] == raw.count() - len(rows)
     assert len({(r["page_id"], r["entry_pos"]) for r in rows}) == len(rows)
 
 
