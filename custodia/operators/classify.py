@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions import text as T
 from custodia.operators import text as text_ops
+from custodia.session import ship_package
 
 MODEL_NAMES = ("drug", "violent")
 # Regularisation of the logistic regression: inverse strength C.
@@ -61,6 +62,7 @@ class TokenStemmer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
         self._set(inputCol=inputCol, outputCol=outputCol)
 
     def _transform(self, df: DataFrame) -> DataFrame:
+        ship_package(df.sparkSession)
         return df.withColumn(self.getOutputCol(), T.stem_tokens(F.col(self.getInputCol())))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions import text as T
 from custodia.operators.charges import CHARGES_FLAT_SQL, LABEL_CHARGES_SQL
+from custodia.session import ship_package
 
 DOC = ("booking_id", "charge_pos")
 # Size of the classifier vocabulary.
@@ -29,6 +30,7 @@ def charge_tokens(flat: DataFrame, stop_words=()) -> DataFrame:
 
 def stem_tokens(tokens: DataFrame) -> DataFrame:
     """Replace every token by its Porter stem, keeping order and repeats."""
+    ship_package(tokens.sparkSession)
     return tokens.select(*DOC, T.stem_tokens(F.col("tokens")).alias("tokens"))
 
 
