@@ -220,10 +220,41 @@ def load_classifier(root: str, name: str) -> PipelineModel:
     return PipelineModel.load(f"{root.rstrip('/')}/{name}")
 
 
+def _feature_key(model: PipelineModel):
+    """What the text and TF-IDF stages of a fitted model compute."""
+    stages = model.stages[:-2]
+    key = []
+    for stage in stages:
+        if isinstance(stage, CountVectorizerModel):
+            key.append(("vocabulary", tuple(stage.vocabulary)))
+        elif isinstance(stage, ElementwiseProduct):
+            key.append(("weights", tuple(stage.getScalingVec().toArray())))
+        elif isinstance(stage, StopWordsRemover):
+            key.append(("stop", tuple(stage.getStopWords())))
+        else:
+            key.append((type(stage).__name__, stage.getInputCol(), stage.getOutputCol()))
+    return tuple(key)
+
+
 def score(flat: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
-    """Add ``<label>_pred`` for each model; NULL description, NULL prediction."""
+    """Add ``<label>_pred`` for each model; NULL description, NULL prediction.
+
+    Models fitted together share their text and TF-IDF stages; then the
+    descriptions are featurised once and every regression reads the same
+    features, instead of tokenising and stemming once per model.
+    """
+    fitted = list(models.items())
+    if len(fitted) > 1 and len({_feature_key(m) for _, m in fitted}) == 1:
+        out = PipelineModel(stages=fitted[0][1].stages[:-2]).transform(flat)
+        for _, model in fitted:
+            out = model.stages[-2].transform(out)
+        preds = {f"{label}_pred": F.when(F.col("_has_text"), F.col(f"{label}_pred_raw") == 1.0) for label, _ in fitted}
+        work = ["_has_text", "_tokens", "_stems", "_terms", "_counts", "features"]
+        for label, _ in fitted:
+            work += [f"{label}_raw", f"{label}_probability", f"{label}_pred_raw"]
+        return out.withColumns(preds).drop(*work)
     out = flat
-    for label, model in models.items():
+    for _label, model in fitted:
         out = model.transform(out)
     return out
 
