@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from custodia.operators import entries as entry_ops
 from custodia.operators import extract as extract_ops
 from custodia.operators import upsert as ops
-from custodia.session import prepare, work_location
+from custodia.session import cut, prepare, work_location
 from custodia.sources.store import read_store, write_store
 from custodia.sources.tables import read_table, read_tables, spread, table_path
 
@@ -43,8 +43,8 @@ def applied_batch(
     if versions is not None:
         latest = ops.newer_than(latest, versions)
     # One row per jail_id; the id assignment reads it three times.
-    latest = latest.checkpoint()
-    return ops.with_ids(latest, booking).checkpoint()
+    latest = cut(latest)
+    return cut(ops.with_ids(latest, booking))
 
 
 def quarantine_rows(typed: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def run_ingest(
         typed = typed.withColumn("valid", F.col("valid") & F.col("error").isNull())
     # Typing is the costly per-row step and three outputs read it (the
     # applied batch, the page report, the quarantine): type once.
-    typed = typed.checkpoint()
+    typed = cut(typed)
     batch = applied_batch(typed, tables["booking"], on_error, versions)
     pages = ops.accepted_pages(typed)
     extra = {"pages": pages, "versions": ops.merge_versions(versions, batch)}

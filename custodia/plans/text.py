@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from custodia.operators import charges as charge_ops
 from custodia.operators import classify as ops
 from custodia.operators import text as text_ops
-from custodia.session import checkpoint_root, prepare, work_location
+from custodia.session import cut, prepare, work_location
 from custodia.sources.tables import read_table, spread
 
 
@@ -83,11 +83,10 @@ def held_out(spark: SparkSession, location: str) -> DataFrame:
 
     The split is stratified on ``violent`` and reused for ``drug``.
     """
-    checkpoint_root(prepare(spark))
     labelled = _labelled(spark, location)
     split = text_ops.stratified_split(labelled)
     # Read by the fit and by the scoring: written once to the checkpoint folder.
-    rows = labelled.join(split.select(*text_ops.DOC, "is_test"), list(text_ops.DOC)).checkpoint()
+    rows = cut(labelled.join(split.select(*text_ops.DOC, "is_test"), list(text_ops.DOC)))
     models = ops.train_classifiers(rows.where(~F.col("is_test")))
     return ops.score(rows.where(F.col("is_test")), models)
 
