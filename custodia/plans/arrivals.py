@@ -29,14 +29,17 @@ def arrivals_since(spark: SparkSession, location: str) -> DataFrame:
 
 
 def arrival_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """Number of days per daily arrival count."""
     return ops.arrival_distribution(arrivals_since(spark, location))
 
 
 def arrival_spread(spark: SparkSession, location: str) -> DataFrame:
+    """Median daily arrivals and the mean absolute deviation from it."""
     return ops.arrival_spread(arrivals_since(spark, location))
 
 
 def arrivals_by_weekday(spark: SparkSession, location: str) -> DataFrame:
+    """Total arrivals per weekday, Monday = 0."""
     return ops.arrivals_by_weekday(arrivals_since(spark, location))
 
 
