@@ -157,10 +157,12 @@ def test_page_batches_are_all_or_nothing(spark, small_dir, tmp_path):
     run_ingest(spark, X.landed_entries(pages), read_tables(spark, small_dir), out)
     rows = {r["jail_id"]: r for r in U.store_rows(read_store(spark, out)).collect()}
     assert rows["000777001"]["weight"] == 150 and "000777002" not in rows
+    given_id = rows["000777001"]["booking_id"]
     pages = spark.read.schema(RESULT_PAGES).parquet(str(land / "b"))
     run_ingest(spark, X.landed_entries(pages), read_store(spark, out), out)
     rows = {r["jail_id"]: r for r in U.store_rows(read_store(spark, out)).collect()}
     first = rows["000777001"]
+    assert first["booking_id"] == given_id
     assert first["weight"] == 152 and first["arrest_date"] is None and first["recorded"] == []
     assert len(committed_versions(spark, out)) == 2
 
