@@ -41,6 +41,26 @@ def fetch_lag(raw: DataFrame) -> DataFrame:
     return first.select("jail_id", "orig_booking_date", "first_fetched_at", lag.alias("lag_hours"))
 
 
+def custody_spans(raw: DataFrame) -> DataFrame:
+    """Per jail_id: first and last "everyone in custody" fetch listing it.
+
+    The span between them is a lower bound of the time held.  One partially
+    aggregated ``groupBy``, so a booking listed in every fetch is reduced
+    map-side.
+    """
+    view = C.labels(F.col("fields"))
+    listed = raw.where(F.col("search_type") == "current").select(
+        C.lookup(view, "jail_id").alias("jail_id"), "fetched_at"
+    ).where(F.col("jail_id").isNotNull())
+    spans = listed.groupBy("jail_id").agg(
+        F.min("fetched_at").alias("first_listed"),
+        F.max("fetched_at").alias("last_listed"),
+        F.count_distinct("fetched_at").alias("fetches"),
+    )
+    hours = (F.col("last_listed").cast("double") - F.col("first_listed").cast("double")) / 3600.0
+    return spans.select("jail_id", "first_listed", "last_listed", "fetches", hours.alias("span_hours"))
+
+
 def late_pages(raw: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Fetches made before a fetch with a smaller id, with their delay.
 
@@ -110,3 +130,11 @@ SELECT page_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, later_fetch_at AT T
        (epoch(later_fetch_at) - epoch(fetched_at)) / 3600.0 AS delay_hours
 FROM seen WHERE later_fetch_at > fetched_at
 """
+
+CUSTODY_SPANS_SQL = f"""
+SELECT jail_id, min(fetched_at) AT TIME ZONE 'UTC' AS first_listed, max(fetched_at) AT TIME ZONE 'UTC' AS last_listed,
+       COUNT(DISTINCT fetched_at) AS fetches,
+       (epoch(max(fetched_at)) - epoch(min(fetched_at))) / 3600.0 AS span_hours
+FROM (SELECT {_lookup_sql("jail_id")} AS jail_id, fetched_at FROM raw_entries WHERE search_type = 'current')
+WHERE jail_id IS NOT NULL GROUP BY jail_id
+"""

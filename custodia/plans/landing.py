@@ -14,6 +14,11 @@ def fetch_lag(spark: SparkSession, location: str) -> DataFrame:
     return ops.fetch_lag(read_table(prepare(spark), location, "raw_entries"))
 
 
+def custody_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Per booking: first and last custody-wide fetch listing it."""
+    return ops.custody_spans(read_table(prepare(spark), location, "raw_entries"))
+
+
 def late_pages(spark: SparkSession, location: str) -> DataFrame:
     """Fetches that landed after fetches made later than them."""
     return ops.late_pages(read_table(prepare(spark), location, "raw_entries").select("page_id", "fetched_at"))

@@ -7,7 +7,10 @@ from custodia.operators import landing as ops
 from custodia.plans import landing as jobs
 
 
-@pytest.mark.parametrize("name,sql", [("fetch_lag", ops.FETCH_LAG_SQL), ("late_pages", ops.LATE_PAGES_SQL)])
+@pytest.mark.parametrize(
+    "name,sql",
+    [("fetch_lag", ops.FETCH_LAG_SQL), ("late_pages", ops.LATE_PAGES_SQL), ("custody_spans", ops.CUSTODY_SPANS_SQL)],
+)
 def test_matches_sql(spark, scale_dir, name, sql):
     assert_same(getattr(jobs, name)(spark, scale_dir), duck(scale_dir), sql)
 
