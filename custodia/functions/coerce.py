@@ -133,7 +133,9 @@ def is_integer_text(text: Column) -> Column:
 
 
 def to_int(text: Column) -> Column:
-    """Integer value of text such as ``' 07'`` or ``'+5'``; NULL otherwise."""
+    """Integer value of text such as ``' 07'`` or ``'+5'``; NULL otherwise.
+
+    A number beyond the stored 32-bit columns is no integer here either."""
     return F.when(is_integer_text(text), F.trim(text).try_cast("int"))
 
 
@@ -179,7 +181,7 @@ def bail_amount(text: Column) -> Column:
 
 def bail_ok(text: Column) -> Column:
     amount = bail_text(text)
-    return text.isNull() | (amount == "") | is_integer_text(amount)
+    return text.isNull() | (amount == "") | to_int(amount).isNotNull()
 
 
 def charge_views(charges: Column) -> Column:
@@ -243,7 +245,7 @@ def field_rule_flags(e: Column) -> dict[str, Column]:
         "race_length": not_len("race", 1),
         "eye_color_length": not_len("eye_color", 3),
         "hair_color_length": not_len("hair_color", 3),
-        "weight_not_integer": weight.isNotNull() & ~is_integer_text(weight),
+        "weight_not_integer": weight.isNotNull() & to_int(weight).isNull(),
     }
 
 

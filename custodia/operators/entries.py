@@ -72,7 +72,8 @@ def _present(m: str, keys) -> str:
 
 
 def _is_int(x: str) -> str:
-    return f"coalesce(regexp_matches({x}, '^\\s*[+-]?[0-9]+\\s*$'), false)"
+    digits = f"coalesce(regexp_matches({x}, '^\\s*[+-]?[0-9]+\\s*$'), false)"
+    return f"({digits} AND TRY_CAST(trim({x}) AS INTEGER) IS NOT NULL)"
 
 
 def _to_int(x: str) -> str:

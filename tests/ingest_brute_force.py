@@ -27,7 +27,8 @@ def normalize(d):
 
 
 def to_int(text):
-    return int(text.strip()) if text is not None and INT_TEXT.match(text) else None
+    value = int(text) if text is not None and INT_TEXT.match(text) else None
+    return value if value is not None and -(2**31) <= value < 2**31 else None
 
 
 def page_time(text):
@@ -53,12 +54,9 @@ def birth_date(text):
 
 
 def height(text):
-    if text is None or "'" not in text:
-        return None
-    feet, inches = text.split("'", 1)
-    inches = inches.replace("'", "").replace('"', "")
-    f, i = to_int(feet), to_int(inches)
-    return None if f is None or i is None else f * 12 + i
+    """Feet and inches such as 5' 07'' in inches; other texts have no height."""
+    whole = re.fullmatch(r"\s*(?P<feet>[+-]?\d+)\s*'\s*['\"]*\s*(?P<inches>[+-]?\d+)[\s'\"]*", text or "")
+    return 12 * int(whole["feet"]) + int(whole["inches"]) if whole else None
 
 
 def bail_text(text):
@@ -80,7 +78,7 @@ def valid(fields, charges) -> bool:
         return False
     if len(f["sex"]) != 1 or len(f["race"]) != 1 or len(f["eye_color"]) != 3 or len(f["hair_color"]) != 3:
         return False
-    if not INT_TEXT.match(f["weight"]):
+    if to_int(f["weight"]) is None:
         return False
     for c in charges or []:
         c = normalize(c)
@@ -89,7 +87,7 @@ def valid(fields, charges) -> bool:
         if len(c["level"]) != 1:
             return False
         amount = bail_text(c["bail"])
-        if amount and not INT_TEXT.match(amount):
+        if amount and to_int(amount) is None:
             return False
     return True
 

@@ -210,3 +210,14 @@ def test_sql_table_function_matches_extraction(spark):
     ).collect()
     want = X.extract_entries(pages_frame(spark, [(3, html)])).orderBy("entry_pos").collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_numbers_too_large_for_the_store_break_their_rule(spark):
+    from custodia.functions import coerce as C
+
+    views = spark.range(1).select(
+        C.labels(F.create_map(F.lit("Weight"), F.lit("99999999999"))).alias("f"),
+        C.charge_views(F.array(F.create_map(F.lit("Bail"), F.lit("$9,000,000,000.00")))).alias("c"),
+    )
+    rules = views.select(C.broken_rules(F.col("f"), F.col("c")).alias("r")).first().r
+    assert {"weight_not_integer", "bail_not_integer"} <= set(rules)
