@@ -16,11 +16,13 @@ save and load with the default parameter writer.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.feature import Binarizer, CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -67,7 +69,10 @@ class TokenStemmer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
 
 
 class TopTermsVectorizer(Estimator, HasInputCol, HasOutputCol):
-    """Counts over the ``maxTerms`` most frequent terms (ties by term)."""
+    """Counts over the ``maxTerms`` most frequent terms (ties by term).
+
+    Each row stands for ``_weight`` equal ones.
+    """
 
     maxTerms = Param(Params._dummy(), "maxTerms", "vocabulary size", TypeConverters.toInt)
 
@@ -77,16 +82,19 @@ class TopTermsVectorizer(Estimator, HasInputCol, HasOutputCol):
         self._set(inputCol=inputCol, outputCol=outputCol, maxTerms=maxTerms)
 
     def _fit(self, df: DataFrame) -> CountVectorizerModel:
-        tokens = df.select(F.col(self.getInputCol()).alias("tokens"))
+        tokens = df.select(F.col(self.getInputCol()).alias("tokens"), "_weight")
         # The vocabulary is capped at maxTerms rows by construction.
-        vocab = [r["term"] for r in text_ops.vocabulary(tokens, self.getOrDefault(self.maxTerms)).collect()]
+        vocab = [r["term"] for r in text_ops.vocabulary(tokens, self.getOrDefault(self.maxTerms), "_weight").collect()]
         return CountVectorizerModel.from_vocabulary(
             vocab or ["<none>"], inputCol=self.getInputCol(), outputCol=self.getOutputCol()
         )
 
 
 class SmoothIdf(Estimator, HasInputCol, HasOutputCol):
-    """Scale counts by ln((1 + N) / (1 + df)) + 1 (the +1 keeps common terms)."""
+    """Scale counts by ln((1 + N) / (1 + df)) + 1 (the +1 keeps common terms).
+
+    N and df count each row ``_weight`` times.
+    """
 
     @keyword_only
     def __init__(self, inputCol="counts", outputCol="features"):
@@ -94,16 +102,11 @@ class SmoothIdf(Estimator, HasInputCol, HasOutputCol):
         self._set(inputCol=inputCol, outputCol=outputCol)
 
     def _fit(self, df: DataFrame) -> ElementwiseProduct:
-        from pyspark.ml.stat import Summarizer
-
-        col = F.col(self.getInputCol())
-        row = df.where(col.isNotNull()).select(
-            Summarizer.metrics("numNonZeros", "count").summary(col).alias("s")
+        present = Binarizer(inputCol=self.getInputCol(), outputCol="_present").transform(df)
+        row = present.select(
+            Summarizer.sum(F.col("_present"), F.col("_weight")).alias("df"), F.sum("_weight").alias("n")
         ).first()
-        n = row["s"]["count"]
-        df_counts = row["s"]["numNonZeros"].toArray()
-        import numpy as np
-
+        n, df_counts = row["n"] or 0, row["df"].toArray()
         idf = np.log((1.0 + n) / (1.0 + df_counts)) + 1.0
         return ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=self.getInputCol(), outputCol=self.getOutputCol())
 
@@ -121,17 +124,6 @@ def text_stages(stop_words=None) -> list:
     ]
 
 
-def featurizer(stop_words=None) -> Pipeline:
-    """The text preparation and TF-IDF stages as one unfitted pipeline."""
-    return Pipeline(
-        stages=[
-            *text_stages(stop_words),
-            TopTermsVectorizer(inputCol="_terms", outputCol="_counts"),
-            SmoothIdf(inputCol="_counts", outputCol="features"),
-        ]
-    )
-
-
 def fit_features(rows: DataFrame, stop_words=None):
     """Fit the TF-IDF stages once; returns (fitted stages, featured rows).
 
@@ -150,12 +142,13 @@ def fit_features(rows: DataFrame, stop_words=None):
     return [*stages, vectorizer, weights], featured
 
 
-def _classifier(label: str, n_rows: int) -> LogisticRegression:
+def _classifier(label: str, n_rows: float) -> LogisticRegression:
     # sum(log-loss) + ||w||^2 / (2C) equals Spark's mean(log-loss) +
     # regParam / 2 * ||w||^2 with regParam = 1 / (C * n).
     return LogisticRegression(
         featuresCol="features",
         labelCol="_label",
+        weightCol="_weight",
         predictionCol=f"{label}_pred_raw",
         probabilityCol=f"{label}_probability",
         rawPredictionCol=f"{label}_raw",
@@ -171,15 +164,21 @@ def train_classifiers(labelled: DataFrame, labels=MODEL_NAMES, stop_words=None)
     """Fit one text classifier per label on rows with text and that label.
 
     Returns ``{label: PipelineModel}``; each model maps a ``description``
-    column to a boolean ``<label>_pred`` column.
+    column to a boolean ``<label>_pred`` column.  Charges that share their
+    description and labels are one row with their number as its weight, so
+    the fit reads the distinct descriptions only and has the same optimum.
     """
-    rows = labelled.where(F.col("description").isNotNull()).select("description", *labels)
+    rows = (
+        labelled.where(F.col("description").isNotNull())
+        .groupBy("description", *labels)
+        .agg(F.count(F.lit(1)).alias("_weight"))
+    )
     stages, featured = fit_features(rows, stop_words)
     try:
         models = {}
         for label in labels:
             train = featured.where(F.col(label).isNotNull()).withColumn("_label", F.col(label).cast("double"))
-            lr = _classifier(label, train.count()).fit(train)
+            lr = _classifier(label, train.agg(F.sum("_weight")).first()[0] or 0).fit(train)
             models[label] = PipelineModel(stages=[*stages, lr, PredictionFlag(label=label)])
         return models
     finally:

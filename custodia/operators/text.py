@@ -34,13 +34,17 @@ def stem_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.select(*DOC, T.stem_tokens(F.col("tokens")).alias("tokens"))
 
 
-def vocabulary(tokens: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """The ``max_terms`` most frequent terms, ties broken by term."""
+def vocabulary(tokens: DataFrame, max_terms: int = MAX_TERMS, weight: str | None = None) -> DataFrame:
+    """The ``max_terms`` most frequent terms, ties broken by term.
+
+    ``weight`` names a column with how often each row counts, once by default.
+    """
+    times = F.col(weight) if weight else F.lit(1)
     freq = (
         tokens.where(F.col("tokens").isNotNull())
-        .select(F.explode("tokens").alias("term"))
+        .select(F.explode("tokens").alias("term"), times.alias("times"))
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("freq"))
+        .agg(F.sum("times").alias("freq"))
     )
     return freq.orderBy(F.col("freq").desc(), F.col("term").asc()).limit(max_terms)
 

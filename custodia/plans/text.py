@@ -29,16 +29,18 @@ def stem_tokens(spark: SparkSession, location: str) -> DataFrame:
     return text_ops.stem_tokens(_tokens(spark, location))
 
 
-def term_counts(spark: SparkSession, location: str) -> DataFrame:
-    return text_ops.term_counts(_tokens(spark, location))
+def term_counts(spark: SparkSession, location: str, max_terms: int = text_ops.MAX_TERMS) -> DataFrame:
+    """Counts of the ``max_terms`` most frequent terms in every description."""
+    return text_ops.term_counts(_tokens(spark, location), max_terms)
 
 
 def tfidf_weights(spark: SparkSession, location: str) -> DataFrame:
     return text_ops.tfidf_weights(_tokens(spark, location))
 
 
-def stratified_split(spark: SparkSession, location: str) -> DataFrame:
-    return text_ops.stratified_split(_labelled(spark, location))
+def stratified_split(spark: SparkSession, location: str, test: float = 0.3, seed: int = 13) -> DataFrame:
+    """A seeded split with a share of ``test`` rows that keeps the share of violent charges."""
+    return text_ops.stratified_split(_labelled(spark, location), test=test, seed=seed)
 
 
 def booking_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -57,7 +59,7 @@ def train_charge_classifiers(spark: SparkSession, location: str, models_root: st
     """Whole training job; returns training rows scored by the reloaded models."""
     root = train_and_save(spark, location, models_root)
     loaded = {name: ops.load_classifier(root, name) for name in ops.MODEL_NAMES}
-    rows = _labelled(spark, location).where(F.col("description").isNotNull())
+    rows = _labelled(spark, location).dropna(subset=["description", *ops.MODEL_NAMES])
     return ops.score(rows, loaded).select("booking_id", "charge_pos", "drug", "violent", "drug_pred", "violent_pred")
 
 
