@@ -41,20 +41,32 @@ def _sorted(charges):
     return F.transform(F.array_sort(keyed), lambda kv: kv["v"])
 
 
+def _numbered(charges):
+    """Each charge with how often it has occurred so far, so that repeats differ."""
+    seen = lambda c, i: F.size(F.filter(F.slice(charges, 1, i + 1), lambda other: other.eqNullSafe(c)))
+    return F.transform(charges, lambda c, i: F.struct(c.alias("charge"), seen(c, i).alias("nth")))
+
+
+def _more(charges, than):
+    """Charges that occur more often in the first list, once for each time."""
+    return F.transform(F.array_except(_numbered(F.col(charges)), _numbered(F.col(than))), lambda c: c["charge"])
+
+
 def charge_changes(typed: DataFrame) -> DataFrame:
-    """Charges added and removed from one listing of a booking to the next.
+    """Charges added and removed from one valid listing of a booking to the next.
 
-    One row per listing after a booking's first whose charge set differs
-    from the previous listing's; ``added`` and ``removed`` are sorted sets
-    of charge structs, in the order of their JSON text.
+    One row per listing after a booking's first whose charges differ from
+    the previous listing's.  A charge listed twice and then once counts as
+    removed once.  ``added`` and ``removed`` are in the order of their JSON
+    text.
     """
-    ranked = ranked_listings(typed).select("jail_id", "listing", *VERSION, "recorded")
+    ranked = ranked_listings(typed.where("valid")).select("jail_id", "listing", *VERSION, "recorded")
     previous = ranked.select(
         "jail_id", (F.col("listing") + 1).alias("listing"), F.col("recorded").alias("_before")
     )
     paired = ranked.join(previous, ["jail_id", "listing"])
-    added = _sorted(F.array_except("recorded", "_before"))
-    removed = _sorted(F.array_except("_before", "recorded"))
+    added = _sorted(_more("recorded", "_before"))
+    removed = _sorted(_more("_before", "recorded"))
     return (
         paired.select("jail_id", *VERSION, added.alias("added"), removed.alias("removed"))
         .where((F.size("added") > 0) | (F.size("removed") > 0))
@@ -66,6 +78,13 @@ def _sorted_sql(charges: str) -> str:
     return f"list_transform(list_sort({keyed}), lambda kv: kv.v)"
 
 
+def _more_sql(charges: str, than: str) -> str:
+    same = "lambda y: y IS NOT DISTINCT FROM x"
+    return (
+        f"list_filter({charges}, lambda x, i: len(list_filter({charges}[1:i], {same})) > len(list_filter({than}, {same})))"
+    )
+
+
 def _changes_sql() -> str:
     from custodia.operators.entries import _TYPED_SQL
 
@@ -76,11 +95,11 @@ r AS (
   SELECT jail_id, fetched_at, page_id, entry_pos, recorded,
          lag(recorded) OVER (PARTITION BY jail_id {order}) AS before,
          row_number() OVER (PARTITION BY jail_id {order}) AS rn
-  FROM t WHERE jail_id IS NOT NULL
+  FROM t WHERE jail_id IS NOT NULL AND len(rules) = 0
 ), d AS (
   SELECT jail_id, fetched_at, page_id, entry_pos,
-         {_sorted_sql("list_distinct(list_filter(recorded, lambda x: NOT list_contains(before, x)))")} AS added,
-         {_sorted_sql("list_distinct(list_filter(before, lambda x: NOT list_contains(recorded, x)))")} AS removed
+         {_sorted_sql(_more_sql("recorded", "before"))} AS added,
+         {_sorted_sql(_more_sql("before", "recorded"))} AS removed
   FROM r WHERE rn > 1
 )
 SELECT * FROM d WHERE len(added) > 0 OR len(removed) > 0

@@ -52,3 +52,24 @@ def test_charge_changes_match_sql(spark, scale_dir):
     from custodia.operators.history import CHARGE_CHANGES_SQL
 
     assert_same(jobs.charge_changes(spark, scale_dir), duck(scale_dir), CHARGE_CHANGES_SQL)
+
+
+def test_a_repeated_charge_listed_once_less_is_a_change(spark):
+    import datetime as dt
+
+    from custodia.operators.history import charge_changes
+
+    theft, battery = ("484 PC", "THEFT", "M", None, ""), ("242 PC", "BATTERY", "M", 500, "")
+    listings = [
+        ("1", 1, [theft, theft, battery], True),
+        ("1", 2, [battery], False),
+        ("1", 3, [battery, theft], True),
+        ("1", 4, [theft, battery, battery], True),
+    ]
+    table = spark.createDataFrame(
+        [(j, dt.datetime(2020, 1, n), n, 0, charges, valid) for j, n, charges, valid in listings],
+        "jail_id string, fetched_at timestamp, page_id bigint, entry_pos int, recorded array<struct<charge string, "
+        "description string, level string, bail int, charge_authority string>>, valid boolean",
+    )
+    found = {r.page_id: ([tuple(c) for c in r.added], [tuple(c) for c in r.removed]) for r in charge_changes(table).collect()}
+    assert found == {3: ([], [theft]), 4: ([battery], [])}
