@@ -34,11 +34,13 @@ CHILDREN = ("arrests", "inmates", "charges")
 def _repeated_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows whose non-null ``column`` value occurs more than once."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("violations"))
+    return counts.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias(f"{column}_unique"))
 
 
-def _rule(table: str, rule: str, counts: DataFrame) -> DataFrame:
-    return counts.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("bigint"))
+def _rules(table: str, counts: DataFrame) -> DataFrame:
+    """One row per column of a single row of violation counts."""
+    rules = [F.struct(F.lit(rule).alias("rule"), F.col(rule).cast("bigint").alias("violations")) for rule in counts.columns]
+    return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*rules)))
 
 
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -53,15 +55,14 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             length = F.length(column)
             checks[f"{column}_length"] = F.count_if(length > width if kind == "max" else length != width)
         scan = df.agg(*[expr.alias(rule) for rule, expr in checks.items()])
-        for rule in checks:
-            parts.append(_rule(name, rule, scan.select(F.col(rule).alias("violations"))))
-        parts.append(_rule(name, "id_unique", _repeated_rows(df, "id")))
+        parts.append(_rules(name, scan))
+        parts.append(_rules(name, _repeated_rows(df, "id")))
         if name == "booking":
-            parts.append(_rule(name, "jail_id_unique", _repeated_rows(df, "jail_id")))
+            parts.append(_rules(name, _repeated_rows(df, "jail_id")))
         else:
-            parts.append(_rule(name, "booking_id_unique", _repeated_rows(df, "booking_id")))
+            parts.append(_rules(name, _repeated_rows(df, "booking_id")))
             orphans = df.where(F.col("booking_id").isNotNull()).join(booking_ids, "booking_id", "left_anti")
-            parts.append(_rule(name, "booking_id_exists", orphans.agg(F.count(F.lit(1)).alias("violations"))))
+            parts.append(_rules(name, orphans.agg(F.count(F.lit(1)).alias("booking_id_exists"))))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -25,12 +25,6 @@ FEATURES = ("age", "drug", "felonies", "infractions", "male", "misdemeanors", "u
 DISCRETE = ("drug", "felonies", "infractions", "male", "misdemeanors", "unemployed", "violent")
 
 
-def name_levels(flat: DataFrame) -> DataFrame:
-    """Replace each level code by its count-column name; others become NULL."""
-    names = F.create_map(*[F.lit(x) for kv in LEVEL_NAMES.items() for x in kv])
-    return flat.withColumn("level", F.try_element_at(names, F.lower("level")))
-
-
 def charge_rollup(flagged: DataFrame) -> DataFrame:
     """Per booking: counts per level, charge count, bail total, any-flags.
 

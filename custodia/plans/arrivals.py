@@ -23,9 +23,11 @@ def daily_arrivals(spark: SparkSession, location: str) -> DataFrame:
     return ops.daily_arrivals(_booking(spark, location))
 
 
-def arrivals_since(spark: SparkSession, location: str) -> DataFrame:
-    """The series relabelled by the 8-hour shift, from the collection start."""
-    return ops.arrivals_since(ops.daily_arrivals(_booking(spark, location)))
+def arrivals_since(
+    spark: SparkSession, location: str, start=ops.REGULAR_COLLECTION_START, shift_hours: int = ops.DAY_SHIFT_HOURS
+) -> DataFrame:
+    """The series relabelled by ``shift_hours``, from ``start`` on."""
+    return ops.arrivals_since(ops.daily_arrivals(_booking(spark, location)), start, shift_hours)
 
 
 def arrival_distribution(spark: SparkSession, location: str) -> DataFrame:
