@@ -11,7 +11,7 @@ def column(batch: pa.RecordBatch, name: str) -> list:
     return batch.column(batch.schema.get_field_index(name)).to_pylist()
 
 
-def slices(texts: list[str], max_texts: int = 256, max_chars: int = 2_000_000) -> Iterator[slice]:
+def slices(texts: list[str], max_texts: int = 256, max_chars: int = 1_000_000) -> Iterator[slice]:
     """Consecutive runs of ``texts`` within both limits; a longer text stands alone."""
     start = chars = 0
     for i, text in enumerate(texts):

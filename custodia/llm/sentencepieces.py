@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from custodia.llm.batches import column
+from custodia.llm.batches import column, slices
 from custodia.session import prepare
 
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 class Encoder:
@@ -207,12 +207,10 @@ def _encoded(docs: DataFrame, model: bytes, columns: str, result) -> DataFrame:
     def run(batches):
         own = encoder(sent.value)
         for batch in batches:
-            rows = []
-            for text in column(batch, "text"):
-                ids = own.encode(text or "")
-                rows.append(result(ids, own.decode(ids)))
-            values = zip(*rows) if rows else [[] for _ in names]
-            arrays = [pa.array(list(value), kinds.get(name, pa.string())) for name, value in zip(names, values)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", *names])
+            texts = [text or "" for text in column(batch, "text")]
+            for part in slices(texts):
+                rows = [result(ids, own.decode(ids)) for ids in map(own.encode, texts[part])]
+                arrays = [pa.array(list(value), kinds.get(name, pa.string())) for name, value in zip(names, zip(*rows))]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part], *arrays], ["doc_id", *names])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, " + columns)
