@@ -27,6 +27,8 @@ from custodia.session import prepare
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 REMEMBERED = 150_000
+REMEMBERED_PAIRS = 400_000
+NO_ENTRY = float("-inf")
 
 
 class Encoder:
@@ -39,6 +41,7 @@ class Encoder:
         self.ids = {self.processor.id_to_piece(i): i for i in ids if not any(kind(i) for kind in special)}
         self.bytes = [self.processor.piece_to_id(f"<0x{i:02X}>") for i in range(256)]
         self.scores = {piece: self.processor.get_score(i) for piece, i in self.ids.items()}
+        self.characters = {piece for piece in self.ids if len(piece) == 1}
         self.matches = ahocorasick.Automaton()
         for piece in self.ids:
             self.matches.add_word(piece, (len(piece) - 1, piece))
@@ -82,11 +85,25 @@ class Encoder:
             offer(left)
         return [symbol for symbol in symbols if symbol]
 
+    def merge_short(self, text: str) -> list[str]:
+        """The same as ``merge``, faster for a text of one or two entries."""
+        symbols, score = list(text), self.scores.get
+        scores = [score(a + b, NO_ENTRY) for a, b in zip(text, text[1:])]
+        while scores and (best := max(scores)) > NO_ENTRY:
+            i = scores.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del scores[i]
+            if i:
+                scores[i - 1] = score(symbols[i - 1] + symbols[i], NO_ENTRY)
+            if i < len(scores):
+                scores[i] = score(symbols[i] + symbols[i + 1], NO_ENTRY)
+        return symbols
+
     def compatible(self, left: str, right: str) -> bool:
         """Whether merging the joined text gives back just these two entries."""
-        if len(self.fits) >= REMEMBERED:
+        if len(self.fits) >= REMEMBERED_PAIRS:
             self.fits.clear()
-        fits = self.merge(left + right) == ([left, right] if left else [right])
+        fits = self.merge_short(left + right) == ([left, right] if left else [right])
         self.fits[left, right] = fits
         return fits
 
@@ -125,9 +142,11 @@ class Encoder:
         Runs of spaces have many entries of equal score, for which only the
         order of merges decides, so parts with such runs are merged directly.
         """
+        if self.characters.issuperset(part):
+            return tuple(map(self.ids.__getitem__, self.split(part)))
         ids: list[int] = []
-        unknown = "|".join(re.escape(char) for char in sorted({*part}) if char not in self.ids)
-        for run in re.split(f"({unknown})", part) if unknown else [part]:
+        unknown = "|".join(re.escape(char) for char in sorted({*part} - self.characters))
+        for run in re.split(f"({unknown})", part):
             if len(run) == 1 and run not in self.ids:
                 ids += [self.bytes[byte] for byte in run.encode()]
             elif run:
