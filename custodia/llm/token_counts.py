@@ -5,9 +5,9 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from custodia.llm.batches import column
-from custodia.llm.sentencepieces import encoder
 from custodia.session import prepare
 
 
@@ -16,7 +16,7 @@ def encoded_lengths(docs: DataFrame, model: bytes) -> DataFrame:
     sent = prepare(docs.sparkSession).sparkContext.broadcast(model)
 
     def run(batches):
-        own = encoder(sent.value)
+        own = SentencePieceProcessor(model_proto=sent.value)
         for batch in batches:
             counts = [len(own.encode(text or "")) for text in column(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
