@@ -291,3 +291,30 @@ def booking_predictions(scored: DataFrame) -> DataFrame:
     return scored.groupBy("booking_id").agg(
         F.bool_or("violent_pred").alias("violent_pred"), F.bool_or("drug_pred").alias("drug_pred")
     )
+
+
+def booking_evaluation(judged: DataFrame, labels=MODEL_NAMES, methods=("merged", "any")) -> DataFrame:
+    """Confusion counts and accuracy of booking-level predictions, per model and method.
+
+    ``judged`` holds each label and its predictions ``<label>_<method>``.
+    Bookings without the label or without a description to predict from are
+    left out.  Every model and method has a row, also when no booking is left.
+    """
+
+    def counts(label: str, method: str):
+        y, p = F.col(label), F.col(f"{label}_{method}")
+        right, n = F.count_if(y == p), F.count_if(y.isNotNull() & p.isNotNull())
+        return F.struct(
+            F.lit(label).alias("model"),
+            F.lit(method).alias("method"),
+            n.alias("n"),
+            F.count_if(y & p).alias("tp"),
+            F.count_if(y & ~p).alias("fn"),
+            F.count_if(~y & p).alias("fp"),
+            F.count_if(~y & ~p).alias("tn"),
+            F.try_divide(right, n).alias("accuracy"),
+        )
+
+    return judged.agg(F.array(*[counts(label, method) for label in labels for method in methods]).alias("rows")).select(
+        F.inline("rows")
+    )

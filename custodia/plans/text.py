@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from custodia.operators import charges as charge_ops
 from custodia.operators import classify as ops
 from custodia.operators import text as text_ops
+from custodia.plans.profile import booking_features
 from custodia.session import cut, prepare, work_location
 from custodia.sources.tables import read_table, spread
 
@@ -80,6 +81,33 @@ def booking_predictions(spark: SparkSession, location: str, models_root: str | N
     return ops.booking_predictions(score_charges(spark, location, models_root))
 
 
+def predicted_booking_features(spark: SparkSession, location: str, models_root: str | None = None) -> DataFrame:
+    """Clustering features with the drug and violent flags predicted from the descriptions."""
+    features = booking_features(spark, location)
+    flags = booking_predictions(spark, location, models_root).select(
+        "booking_id", F.col("drug_pred").alias("drug"), F.col("violent_pred").alias("violent")
+    )
+    return features.drop("drug", "violent").join(flags, "booking_id", "left").select(features.columns)
+
+
+def evaluate_booking_predictions(spark: SparkSession, location: str) -> DataFrame:
+    """Judge the classifiers on whole bookings: on their joined text, and charge by charge.
+
+    The models are fitted on the training charges of the split only.
+    """
+    labelled = _labelled(spark, location)
+    train = text_ops.stratified_split(labelled).where(~F.col("is_test")).select(*text_ops.DOC)
+    models = ops.train_classifiers(labelled.join(train, list(text_ops.DOC), "left_semi"))
+    single = ops.booking_predictions(ops.score(labelled.select(*text_ops.DOC, "description"), models))
+    merged = ops.score(text_ops.booking_documents(labelled), models)
+    described = single.where("drug_pred IS NOT NULL").select(
+        "booking_id", *[F.col(f"{name}_pred").alias(f"{name}_any") for name in ops.MODEL_NAMES]
+    )
+    return ops.booking_evaluation(
+        merged.withColumnsRenamed({f"{name}_pred": f"{name}_merged" for name in ops.MODEL_NAMES}).join(described, "booking_id")
+    )
+
+
 def held_out(spark: SparkSession, location: str) -> DataFrame:
     """Test rows of the split, scored by models fitted on the training rows.
 
