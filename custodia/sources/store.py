@@ -9,7 +9,6 @@ job that dies mid-write leaves only an unmarked folder behind.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +57,12 @@ def write_store(spark: SparkSession, tables: dict[str, DataFrame], location: str
     """Write a complete new version and commit it; returns its folder.
 
     ``extra`` holds further outputs of the same batch (reports, quarantine)
-    written inside the version before the commit marker.
+    written inside the version before the commit marker.  Versions are numbered
+    one above the last committed one, so their order needs no clock.
     """
-    version = f"{location.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    last = latest_version(spark, location)
+    number = int(last.rsplit("/", 1)[1].split("-")[1]) + 1 if last else 1
+    version = f"{location.rstrip('/')}/v-{number:015d}-{uuid.uuid4().hex[:8]}"
     for name, df in (extra or {}).items():
         df.write.parquet(f"{version}/{name}")
     order = [n for n in STORED if n != "booking" and n in tables] + (["booking"] if "booking" in tables else [])
