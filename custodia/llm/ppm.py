@@ -15,6 +15,7 @@ import pandas as pd
 
 ORDER = 5
 START, STOP, END = b"\t", b" ", b"\n"
+EMPTY = 1
 
 
 def _layout(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +50,12 @@ def count_grams(tokens: list[bytes], counts: list[int]) -> tuple[np.ndarray, np.
     return distinct[distinct > 0], totals[distinct > 0]
 
 
+def distinct_grams(tokens: list[bytes]) -> np.ndarray:
+    """All n-grams that coding the tokens looks up, and the empty one."""
+    grams = pd.unique(np.concatenate([[EMPTY], *_grams(*_layout(tokens))]))
+    return grams[grams > 0]
+
+
 @dataclass
 class Trie:
     """N-grams in order, with the sums that coding needs for each as a context.
@@ -81,6 +88,16 @@ class Trie:
         excluded = np.bincount(parent, np.where(sizes > 1, counts[np.minimum(shorter, n - 1)], 0)[coded], n + 1) if n else np.zeros(1)
         return cls(grams, counts, np.append(counts, seen[n]), np.bincount(parent, minlength=n + 1), seen, excluded)
 
+    @classmethod
+    def part(cls, grams: np.ndarray, counts: np.ndarray, kinds: np.ndarray, seen: np.ndarray, excluded: np.ndarray) -> Trie:
+        """Some n-grams of a larger trie with their sums there; ``EMPTY`` is the empty context."""
+        order = np.argsort(grams)
+        order = np.append(order[grams[order] != EMPTY], order[grams[order] == EMPTY])
+        if EMPTY not in grams:
+            return cls.build(np.zeros(0, np.int64), np.zeros(0))
+        counts, kinds, seen, excluded = (values[order].astype(float) for values in (counts, kinds, seen, excluded))
+        return cls(grams[order[:-1]], counts[:-1], np.append(counts[:-1], seen[-1]), kinds, seen, excluded)
+
     def find(self, grams: np.ndarray) -> np.ndarray:
         """Places of n-grams in the trie, -1 where missing."""
         if not len(self.grams):
