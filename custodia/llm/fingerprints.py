@@ -18,7 +18,8 @@ from custodia.llm.batches import column
 from custodia.session import prepare
 
 GRAM = 12
-WINDOW = 48
+# Small enough that a text of a few dozen characters keeps several hashes.
+WINDOW = 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 DDL = (
@@ -61,7 +62,8 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
 
 def as_text(hashes: np.ndarray, positions: np.ndarray) -> str:
     """``hash@position`` pairs, the hash in hexadecimal, joined by commas."""
-    return ",".join([f"{h:08x}@{p}" for h, p in zip(hashes.tolist(), positions.tolist())])
+    digits = hashes.astype(">u4").tobytes().hex(",", 4).split(",")
+    return ",".join([f"{h}@{p}" for h, p in zip(digits, positions.tolist())])
 
 
 def likeness(one: set[int], other: set[int]) -> float:
