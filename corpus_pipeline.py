@@ -17,10 +17,19 @@ from custodia.llm.simhash import near_duplicates
 from custodia.session import work_location
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart whose doc_id is null or repeated.
+
+    It follows from a row's place in the stored table, so every read gives the same.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose text has a recognisable language; null and letterless texts go."""
-    known = language_predictions(docs).filter(F.col("lang_pred") != UNKNOWN).select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi")
+    rows = numbered(docs)
+    known = language_predictions(rows.withColumn("doc_id", F.col("_row"))).filter(F.col("lang_pred") != UNKNOWN)
+    return rows.join(known.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,15 +39,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates: that with the smallest id, or any if none has one."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every document as often as the mix of sources asks for."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    rows = numbered(docs)
+    copies = mix(rows, row=F.col("_row")).filter("copies > 0").select(F.col("row").alias("_row"), F.col("copies").alias("_copies"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,19 +78,23 @@ def _take(ranked: DataFrame) -> DataFrame:
     return marked.withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0))).drop("more")
 
 
-def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST_COPIES, seed: int = 17) -> DataFrame:
-    """Number of copies of each document: doc_id, source, size, source_size, target, copies.
+def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST_COPIES, seed: int = 17, row: Column | None = None) -> DataFrame:
+    """Number of copies of each document: row, doc_id, source, size, source_size, target, copies.
 
     The ranking is followed until the next document would exceed the target.
     The gap left is then filled from the documents after it that still fit,
     ``PASSES`` times in all, so that a source ends within a few words of its
     target where it has small documents left.  Random numbers depend on doc_id
     and ``seed`` alone, so reruns agree; rows that repeat an id are ranked
-    together.  Documents without words are never taken.
+    together.  Documents without words are never taken.  ``row`` is a number of
+    its own for each row of ``docs``, for callers that look the copies up by it.
     """
     sizes = cut(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn(
-            "row", F.monotonically_increasing_id()
+        docs.select(
+            "doc_id",
+            "source",
+            word_count(F.col("text")).alias("size"),
+            (F.monotonically_increasing_id() if row is None else row).alias("row"),
         )
     )
     targets = source_targets(sizes, weights, share, most)
@@ -116,7 +120,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST
             .select("s.*", (F.col("target") - F.col("taken")).alias("gap"))
         )
         state = cut(_take(state))
-    return state.select("doc_id", "source", "size", "source_size", "target", "copies")
+    return state.select("row", "doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mixture(docs: DataFrame, **settings) -> DataFrame:
