@@ -15,10 +15,11 @@ import argparse
 import inspect
 import sys
 
-from custodia.plans import arrivals, cluster, ingest, landing, profile, text
+from custodia.plans import arrivals, cluster, custody, history, ingest, landing, profile, text
+from custodia.streaming import alerts
 from custodia.streaming import ingest as streaming
 
-MODULES = (arrivals, profile, ingest, landing, text, cluster, streaming)
+MODULES = (arrivals, profile, custody, history, ingest, landing, text, cluster, streaming, alerts)
 
 
 def jobs() -> dict:

@@ -167,18 +167,22 @@ def train_classifiers(labelled: DataFrame, labels=MODEL_NAMES, stop_words=None)
     column to a boolean ``<label>_pred`` column.  Charges that share their
     description and labels are one row with their number as its weight, so
     the fit reads the distinct descriptions only and has the same optimum.
+    A label that no row has gives a model that always predicts false.
     """
     rows = (
         labelled.where(F.col("description").isNotNull())
         .groupBy("description", *labels)
         .agg(F.count(F.lit(1)).alias("_weight"))
     )
+    if rows.isEmpty():
+        rows = rows.sparkSession.createDataFrame([("", *[None] * len(labels), 1)], rows.schema)
     stages, featured = fit_features(rows, stop_words)
     try:
         models = {}
         for label in labels:
             train = featured.where(F.col(label).isNotNull()).withColumn("_label", F.col(label).cast("double"))
-            lr = _classifier(label, train.agg(F.sum("_weight")).first()[0] or 0).fit(train)
+            n_rows = train.agg(F.sum("_weight")).first()[0]
+            lr = _classifier(label, n_rows or 0).fit(train if n_rows else featured.withColumn("_label", F.lit(0.0)))
             models[label] = PipelineModel(stages=[*stages, lr, PredictionFlag(label=label)])
         return models
     finally:

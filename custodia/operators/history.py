@@ -1,4 +1,4 @@
-"""Changes between consecutive listings of the same booking.
+"""Changes between consecutive listings of the same booking, and its versions.
 
 A booking is listed once per fetch while it is in custody, so one booking
 can hold a large share of all listings.  A window over each booking's
@@ -15,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custodia.functions.coerce import TYPED_COLUMNS
 from custodia.operators.upsert import VERSION
 
+# What a listing says of a booking.
+LISTED = tuple(name for name in (*TYPED_COLUMNS, "recorded") if name != "jail_id")
+
 
 def ranked_listings(typed: DataFrame) -> DataFrame:
     """Listings with ``listing``: 1, 2, ... per jail_id in version order."""
@@ -73,6 +77,54 @@ def charge_changes(typed: DataFrame) -> DataFrame:
     )
 
 
+def booking_history(listings: DataFrame) -> DataFrame:
+    """Every version of each booking that its listings showed, with its period of validity.
+
+    A version is a longest run of successive listings that agree in every
+    column.  Listings are compared within each day of fetches, and each day's
+    first one with the last of the day before, so a task holds one day of a
+    booking's listings, or one row for each of its days.
+    """
+    day, booking = ("jail_id", "day"), Window.partitionBy("jail_id").orderBy("day")
+    in_day = Window.partitionBy(*day).orderBy(*VERSION)
+    rows = listings.select(
+        "jail_id", F.to_date("fetched_at").alias("day"), *VERSION, F.struct(*LISTED).alias("listed")
+    )
+    days = rows.groupBy(*day).agg(F.count(F.lit(1)).alias("n"), F.max_by("listed", F.struct(*VERSION)).alias("last"))
+    days = days.select(
+        *day,
+        F.lag("last").over(booking).alias("day_before"),
+        (F.sum("n").over(booking) - F.col("n")).alias("earlier"),
+        F.sum("n").over(Window.partitionBy("jail_id")).alias("total"),
+    )
+    starts = (
+        rows.withColumns({"nth": F.row_number().over(in_day), "before": F.lag("listed").over(in_day)})
+        .join(days, list(day))
+        .withColumn("before", F.when(F.col("nth") == 1, F.col("day_before")).otherwise(F.col("before")))
+        .where(~F.col("listed").eqNullSafe(F.col("before")))
+        .withColumn("start", F.struct((F.col("earlier") + F.col("nth")).alias("nth"), "fetched_at"))
+        .select(*day, "start", "listed", "total")
+    )
+    in_day = Window.partitionBy(*day).orderBy("start.nth")
+    later = starts.groupBy(*day).agg(F.count(F.lit(1)).alias("n"), F.min("start").alias("first"))
+    later = later.select(
+        *day, (F.sum("n").over(booking) - F.col("n")).alias("earlier"), F.lead("first").over(booking).alias("day_after")
+    )
+    return (
+        starts.withColumns({"nth": F.row_number().over(in_day), "next": F.lead("start").over(in_day)})
+        .join(later, list(day))
+        .withColumn("next", F.coalesce("next", "day_after"))
+        .select(
+            "jail_id",
+            (F.col("earlier") + F.col("nth")).cast("int").alias("version"),
+            F.col("start.fetched_at").alias("valid_from"),
+            F.col("next.fetched_at").alias("valid_to"),
+            (F.coalesce("next.nth", F.col("total") + 1) - F.col("start.nth")).alias("n_listings"),
+            "listed.*",
+        )
+    )
+
+
 def _sorted_sql(charges: str) -> str:
     keyed = f"list_transform({charges}, lambda c: {{'k': CAST(to_json(c) AS VARCHAR), 'v': c}})"
     return f"list_transform(list_sort({keyed}), lambda kv: kv.v)"

@@ -30,12 +30,13 @@ def fetch_lag(raw: DataFrame) -> DataFrame:
     listed = raw.select(
         C.lookup(view, "jail_id").alias("jail_id"),
         "fetched_at",
+        F.struct("fetched_at", "page_id", "entry_pos").alias("place"),
         C.page_time(C.lookup(view, "orig_booking_date")).alias("orig_booking_date"),
     ).where(F.col("jail_id").isNotNull())
     first = listed.groupBy("jail_id").agg(
         F.min("fetched_at").alias("first_fetched_at"),
         # A struct keeps an unreadable (NULL) time of the first listing.
-        F.min_by(F.struct("orig_booking_date"), "fetched_at")["orig_booking_date"].alias("orig_booking_date"),
+        F.min_by(F.struct("orig_booking_date"), "place")["orig_booking_date"].alias("orig_booking_date"),
     )
     lag = (F.col("first_fetched_at").cast("double") - F.col("orig_booking_date").cast("double")) / 3600.0
     return first.select("jail_id", "orig_booking_date", "first_fetched_at", lag.alias("lag_hours"))
@@ -101,11 +102,11 @@ def _lookup_sql(key: str) -> str:
 
 FETCH_LAG_SQL = f"""
 WITH listed AS (
-  SELECT {_lookup_sql("jail_id")} AS jail_id, fetched_at,
+  SELECT {_lookup_sql("jail_id")} AS jail_id, fetched_at, page_id, entry_pos,
          {_lookup_sql("orig_booking_date")} AS booking_text
   FROM raw_entries
 ), parsed AS (
-  SELECT jail_id, fetched_at,
+  SELECT jail_id, fetched_at, {{'f': fetched_at, 'p': page_id, 'e': entry_pos}} AS place,
          timezone('America/Los_Angeles',
            try_strptime(regexp_replace(trim(booking_text), '\\s+', ' ', 'g'), '%m/%d/%Y %I:%M %p')) AS booking_time
   FROM listed WHERE jail_id IS NOT NULL
@@ -113,7 +114,7 @@ WITH listed AS (
 SELECT jail_id, first.t AT TIME ZONE 'UTC' AS orig_booking_date, first_fetched_at AT TIME ZONE 'UTC' AS first_fetched_at,
        (epoch(first_fetched_at) - epoch(first.t)) / 3600.0 AS lag_hours
 FROM (
-  SELECT jail_id, arg_min({{'t': booking_time}}, fetched_at) AS first,
+  SELECT jail_id, arg_min({{'t': booking_time}}, place) AS first,
          min(fetched_at) AS first_fetched_at
   FROM parsed GROUP BY jail_id
 )

@@ -55,25 +55,16 @@ def latest_entries(applied: DataFrame) -> DataFrame:
     )
 
 
-def newer_than(latest: DataFrame, versions: DataFrame) -> DataFrame:
-    """Latest entries that are newer than the version already stored."""
-    stored = versions.select("jail_id", F.struct(*[F.col(c) for c in VERSION]).alias("_stored"))
-    mine = F.struct(*[F.col(c) for c in VERSION])
+def newer_than(latest: DataFrame, known: DataFrame) -> DataFrame:
+    """Latest entries that are newer than the entry the store's rows come from."""
+    stored = known.where("fetched_at IS NOT NULL").select("jail_id", F.struct(*VERSION).alias("_stored"))
     return (
         latest.join(stored, "jail_id", "left")
-        .where(F.col("_stored").isNull() | (mine > F.col("_stored")))
+        .where(F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored")))
         .drop("_stored")
     )
 
 
-def merge_versions(versions: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Stored entry versions after applying ``batch``."""
-    fresh = batch.select("jail_id", *VERSION)
-    if versions is None:
-        return fresh
-    return versions.join(fresh.select("jail_id"), "jail_id", "left_anti").unionByName(fresh)
-
-
 def dense_numbers(keys: DataFrame, key: str, buckets: int) -> DataFrame:
     """Number distinct ``key`` values 1..n, deterministically.
 
@@ -94,67 +85,52 @@ def dense_numbers(keys: DataFrame, key: str, buckets: int) -> DataFrame:
     )
 
 
-def assign_booking_ids(keys: DataFrame, booking: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
+def assign_booking_ids(
+    keys: DataFrame, booking: DataFrame, buckets: int = ID_BUCKETS, top_id: int | None = None
+) -> DataFrame:
     """(jail_id, booking_id, is_new) for every distinct jail_id of ``keys``.
 
     A stored jail_id keeps its id (the smallest one, should the store hold
-    it twice); new ones are numbered above the largest stored id.
+    it twice); new ones are numbered above ``top_id``, by default the largest
+    id of ``booking``.
     """
     known = booking.where(F.col("jail_id").isNotNull()).groupBy("jail_id").agg(F.min("id").alias("booking_id"))
     distinct = keys.select("jail_id").where(F.col("jail_id").isNotNull()).distinct()
     matched = distinct.join(known, "jail_id", "left")
     fresh = dense_numbers(matched.where(F.col("booking_id").isNull()), "jail_id", buckets)
-    top = booking.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top")).withColumn("_k", F.lit(1))
-    fresh_ids = (
-        fresh.withColumn("_k", F.lit(1))
-        .join(F.broadcast(top), "_k")
-        .select("jail_id", (F.col("_top") + F.col("number")).alias("booking_id"), F.lit(True).alias("is_new"))
-    )
+    if top_id is None:
+        top = booking.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top")).withColumn("_k", F.lit(1))
+        fresh = fresh.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k")
+    else:
+        fresh = fresh.withColumn("_top", F.lit(top_id))
+    fresh_ids = fresh.select("jail_id", (F.col("_top") + F.col("number")).alias("booking_id"), F.lit(True).alias("is_new"))
     old_ids = matched.where(F.col("booking_id").isNotNull()).select(
         "jail_id", "booking_id", F.lit(False).alias("is_new")
     )
     return old_ids.unionByName(fresh_ids)
 
 
-def _replace(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key the batch does not name, plus the batch rows."""
-    kept = stored.join(batch.select(key), key, "left_anti")
-    return kept.unionByName(batch.select(*stored.columns))
-
-
-def upsert_booking(booking: DataFrame, batch: DataFrame) -> DataFrame:
-    rows = batch.select(F.col("booking_id").alias("id"), "jail_id", *BOOKING_COLS)
-    return _replace(booking, rows, "jail_id")
-
-
-def upsert_arrests(arrests: DataFrame, batch: DataFrame) -> DataFrame:
-    rows = batch.select(F.col("booking_id").alias("id"), "booking_id", *ARREST_COLS)
-    return _replace(arrests, rows, "booking_id")
-
-
-def upsert_inmates(inmates: DataFrame, batch: DataFrame) -> DataFrame:
-    rows = batch.select(F.col("booking_id").alias("id"), "booking_id", *INMATE_COLS)
-    return _replace(inmates, rows, "booking_id")
-
-
-def upsert_charges(charges: DataFrame, batch: DataFrame) -> DataFrame:
-    rows = batch.select(F.col("booking_id").alias("id"), "booking_id", "recorded")
-    return _replace(charges, rows, "booking_id")
+def changed_rows(batch: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each table that ``batch`` (latest entries with ids) inserts or replaces."""
+    own_id = F.col("booking_id").alias("id")
+    return {
+        "booking": batch.select(own_id, "jail_id", *BOOKING_COLS),
+        "arrests": batch.select(own_id, "booking_id", *ARREST_COLS),
+        "inmates": batch.select(own_id, "booking_id", *INMATE_COLS),
+        "charges": batch.select(own_id, "booking_id", "recorded"),
+    }
 
 
-def with_ids(latest: DataFrame, booking: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Attach booking ids to the latest entries (one join on jail_id)."""
-    return latest.join(assign_booking_ids(latest, booking, buckets), "jail_id")
+def upsert(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """Table ``name`` after ``batch``: rows whose key it does not name, and its own."""
+    rows, key = changed_rows(batch)[name], "jail_id" if name == "booking" else "booking_id"
+    kept = stored.join(rows.select(key), key, "left_anti")
+    return kept.unionByName(rows.select(*stored.columns))
 
 
 def apply_batch(tables: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
     """The four tables after applying ``batch`` (latest entries with ids)."""
-    return {
-        "booking": upsert_booking(tables["booking"], batch),
-        "arrests": upsert_arrests(tables["arrests"], batch),
-        "inmates": upsert_inmates(tables["inmates"], batch),
-        "charges": upsert_charges(tables["charges"], batch),
-    }
+    return {name: upsert(tables[name], batch, name) for name in ("booking", "arrests", "inmates", "charges")}
 
 
 STORE_ROW_COLUMNS = (

@@ -3,9 +3,8 @@
 Every distinct page_id is one batch.  By default a batch with any invalid
 entry (or a page-level extraction error) changes nothing; the lenient mode
 applies the valid entries of every page and sets the invalid ones aside in
-a quarantine table.  Each run writes one complete, committed version of
-the store (see ``custodia.sources.store``), so readers never see a
-half-applied run.
+a quarantine table.  Each run commits one version of the store (see
+``custodia.sources.store``), so readers never see a half-applied run.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from custodia.operators import entries as entry_ops
 from custodia.operators import extract as extract_ops
 from custodia.operators import upsert as ops
 from custodia.session import cut, prepare, work_location
-from custodia.sources.store import read_store, write_store
+from custodia.sources.store import latest_version, merge_small_versions, read_store, stored_keys, write_store
 from custodia.sources.tables import read_table, read_tables, spread, table_path
 
 ON_ERROR = ("fail", "quarantine")
@@ -25,26 +24,21 @@ ON_ERROR = ("fail", "quarantine")
 SEARCH_TYPES = ("latest", "current")
 
 
-def applied_batch(
-    typed: DataFrame, booking: DataFrame, on_error: str = "fail", versions: DataFrame | None = None
-) -> DataFrame:
-    """Latest applied entry per jail_id with its booking id.
+def latest_applied(typed: DataFrame, on_error: str = "fail") -> DataFrame:
+    """The last applied entry per jail_id.
 
-    With ``versions`` (the entry versions already in the store) an entry
-    only applies when it is newer than the stored one, so pages that land
-    late or twice change nothing.  The result is checkpointed: it feeds the
-    id assignment and all four table merges, and cutting its lineage keeps
-    a lost executor from re-running the whole extraction.
+    The result is checkpointed: the id assignment and all four tables read
+    it, and cutting its lineage keeps a lost executor from re-running the
+    whole extraction.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
-    applied = ops.gate_pages(typed) if on_error == "fail" else typed.where("valid")
-    latest = ops.latest_entries(applied)
-    if versions is not None:
-        latest = ops.newer_than(latest, versions)
-    # One row per jail_id; the id assignment reads it three times.
-    latest = cut(latest)
-    return cut(ops.with_ids(latest, booking))
+    return cut(ops.latest_entries(ops.gate_pages(typed) if on_error == "fail" else typed.where("valid")))
+
+
+def with_ids(latest: DataFrame, booking: DataFrame, top_id: int | None = None) -> DataFrame:
+    """Latest entries with their booking ids, checkpointed for the tables built from them."""
+    return cut(latest.join(ops.assign_booking_ids(latest, booking, top_id=top_id), "jail_id"))
 
 
 def quarantine_rows(typed: DataFrame) -> DataFrame:
@@ -59,48 +53,62 @@ def quarantine_rows(typed: DataFrame) -> DataFrame:
     )
 
 
+def page_summary(pages: DataFrame, on_error: str) -> DataFrame:
+    """One row: pages accepted and rejected, entries applied and invalid."""
+    if on_error == "fail":
+        applied = F.when(F.col("accepted"), F.col("entries"))
+    else:
+        applied = F.col("entries") - F.col("invalid_entries")
+    return pages.agg(
+        F.count_if("accepted").alias("accepted_pages"),
+        F.count_if(~F.col("accepted")).alias("rejected_pages"),
+        F.coalesce(F.sum(applied), F.lit(0)).alias("applied_entries"),
+        F.coalesce(F.sum("invalid_entries"), F.lit(0)).alias("invalid_entries"),
+    )
+
+
+def typed_landing(entries: DataFrame) -> DataFrame:
+    """Typed entries; those of a page that failed to extract are invalid."""
+    typed = entry_ops.typed_entries(entries)
+    if "error" in entries.columns:
+        typed = typed.withColumn("valid", F.col("valid") & F.col("error").isNull())
+    return typed
+
+
 def run_ingest(
-    spark: SparkSession,
-    entries: DataFrame,
-    tables: dict[str, DataFrame],
-    output: str,
-    on_error: str = "fail",
-    versions: DataFrame | None = None,
+    spark: SparkSession, entries: DataFrame, tables: dict[str, DataFrame], output: str, on_error: str = "fail"
 ) -> str:
-    """Apply extracted entries to ``tables``; write and commit a version.
+    """Apply extracted entries to the store at ``output`` and commit a version.
 
     ``entries`` has page_id, entry_pos, fetched_at, fields, charges, and
     optionally an ``error`` column (page-level extraction errors, which
-    reject the page).  Returns the committed version folder, which also
-    holds the per-page report (``pages``), a one-row ``summary`` (pages
-    accepted and rejected, entries applied and invalid), the
-    version of every stored entry (``versions``) and, in quarantine mode,
-    ``quarantine``.
+    reject the page).  A store without versions starts from ``tables``, which
+    are written whole once; later runs write only the rows they change.  An
+    entry applies when it is newer than the one its booking's rows come from,
+    so pages that land late or twice change nothing.
+
+    Returns the committed version folder, which also holds the per-page
+    report (``pages``), a one-row ``summary`` (pages accepted and rejected,
+    entries applied and invalid) and, in quarantine mode, ``quarantine``.
     """
     spark = prepare(spark)
-    typed = entry_ops.typed_entries(entries)
-    if "error" in entries.columns:
-        typed = typed.withColumn("valid", F.col("valid") & F.col("error").isNull())
     # Typing is the costly per-row step and three outputs read it (the
     # applied batch, the page report, the quarantine): type once.
-    typed = cut(typed)
-    batch = applied_batch(typed, tables["booking"], on_error, versions)
+    typed = cut(typed_landing(entries))
     pages = ops.accepted_pages(typed)
-    extra = {"pages": pages, "versions": ops.merge_versions(versions, batch)}
+    extra = {"pages": pages, "summary": page_summary(pages, on_error)}
     if on_error == "quarantine":
         extra["quarantine"] = quarantine_rows(typed)
-    version = write_store(spark, ops.apply_batch(tables, batch), output, extra)
-    report = spark.read.parquet(f"{version}/pages")
-    if on_error == "fail":
-        applied = F.when(F.col("accepted"), F.col("entries"))
-    else:
-        applied = F.col("entries") - F.col("invalid_entries")
-    report.agg(
-        F.count_if("accepted").alias("accepted_pages"),
-        F.count_if(~F.col("accepted")).alias("rejected_pages"),
-        F.coalesce(F.sum(applied), F.lit(0)).alias("applied_entries"),
-        F.coalesce(F.sum("invalid_entries"), F.lit(0)).alias("invalid_entries"),
-    ).write.parquet(f"{version}/summary")
+    latest = latest_applied(typed, on_error)
+    if latest_version(spark, output) is None:
+        batch = with_ids(latest, tables["booking"])
+        return write_store(spark, ops.apply_batch(tables, batch), output, extra, batch.select("jail_id", *ops.VERSION))
+    known, top_id = stored_keys(spark, output, latest)
+    batch = with_ids(ops.newer_than(latest, known), known.withColumnRenamed("booking_id", "id"), top_id)
+    version = write_store(
+        spark, ops.changed_rows(batch), output, extra, batch.select("jail_id", *ops.VERSION), changes=True
+    )
+    merge_small_versions(spark, output)
     return version
 
 
@@ -164,39 +172,36 @@ def validate_entries(spark: SparkSession, location: str) -> DataFrame:
     return entry_ops.validate_entries(read_table(prepare(spark), location, "raw_entries"))
 
 
-def _single_table(spark, location, name, needs):
+def _single_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Run the batch for one table alone and write it; returns it with jail_id."""
     spark = prepare(spark)
-    tables = read_tables(spark, location, ("booking",) + needs)
+    booking = read_table(spark, location, "booking")
     typed = entry_ops.typed_entries(spread(read_table(spark, location, "raw_entries")))
-    batch = applied_batch(typed, tables["booking"])
-    new_booking = ops.upsert_booking(tables["booking"], batch)
-    out = work_location(spark, f"upsert_{name}")
-    if name == "booking":
-        new_booking.write.parquet(table_path(out, "booking"))
-        return spark.read.parquet(table_path(out, "booking"))
-    upsert = {"arrests": ops.upsert_arrests, "inmates": ops.upsert_inmates, "charges": ops.upsert_charges}[name]
-    upsert(tables[name], batch).write.parquet(table_path(out, name))
-    written = spark.read.parquet(table_path(out, name))
-    return ops.with_jail_id(written, new_booking)
+    batch = with_ids(latest_applied(typed), booking)
+    path = table_path(work_location(spark, f"upsert_{name}"), name)
+    ops.upsert(read_table(spark, location, name), batch, name).write.parquet(path)
+    written = spark.read.parquet(path)
+    return written if name == "booking" else ops.with_jail_id(written, ops.upsert(booking, batch, "booking"))
 
 
 def upsert_booking(spark: SparkSession, location: str) -> DataFrame:
-    return _single_table(spark, location, "booking", ()).select(
-        "id", "jail_id", "orig_booking_date", "latest_charge_date"
-    )
+    """The booking table after all accepted batches."""
+    return _single_table(spark, location, "booking").select("id", "jail_id", *ops.BOOKING_COLS)
 
 
 def upsert_arrests(spark: SparkSession, location: str) -> DataFrame:
-    return _single_table(spark, location, "arrests", ("arrests",)).select("jail_id", "booking_id", *ops.ARREST_COLS)
+    """The arrests table after all accepted batches."""
+    return _single_table(spark, location, "arrests").select("jail_id", "booking_id", *ops.ARREST_COLS)
 
 
 def upsert_inmates(spark: SparkSession, location: str) -> DataFrame:
-    return _single_table(spark, location, "inmates", ("inmates",)).select("jail_id", "booking_id", *ops.INMATE_COLS)
+    """The inmates table after all accepted batches."""
+    return _single_table(spark, location, "inmates").select("jail_id", "booking_id", *ops.INMATE_COLS)
 
 
 def upsert_charges(spark: SparkSession, location: str) -> DataFrame:
-    return _single_table(spark, location, "charges", ("charges",)).select("jail_id", "booking_id", "recorded")
+    """The charges table after all accepted batches."""
+    return _single_table(spark, location, "charges").select("jail_id", "booking_id", "recorded")
 
 
 def assign_booking_ids(spark: SparkSession, location: str) -> DataFrame:

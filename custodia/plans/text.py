@@ -18,12 +18,14 @@ def _labelled(spark: SparkSession, location: str) -> DataFrame:
     return charge_ops.label_charges(flat)
 
 
-def _tokens(spark: SparkSession, location: str) -> DataFrame:
-    return text_ops.charge_tokens(charge_ops.charges_flat(spread(read_table(prepare(spark), location, "charges"))))
+def _tokens(spark: SparkSession, location: str, stop_words=()) -> DataFrame:
+    flat = charge_ops.charges_flat(spread(read_table(prepare(spark), location, "charges")))
+    return text_ops.charge_tokens(flat, stop_words)
 
 
-def charge_tokens(spark: SparkSession, location: str) -> DataFrame:
-    return _tokens(spark, location)
+def charge_tokens(spark: SparkSession, location: str, stop_words=()) -> DataFrame:
+    """Terms of every charge description, without ``stop_words``."""
+    return _tokens(spark, location, stop_words)
 
 
 def stem_tokens(spark: SparkSession, location: str) -> DataFrame:

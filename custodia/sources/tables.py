@@ -84,6 +84,17 @@ RESULT_PAGES = T.StructType(
     ]
 )
 
+# Which landed entry the stored rows of a jail id come from.
+KEYS = T.StructType(
+    [
+        T.StructField("jail_id", T.StringType()),
+        T.StructField("booking_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("entry_pos", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
     "booking": BOOKING,
     "arrests": ARRESTS,
@@ -100,6 +111,13 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of files rather than one file."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Load one stored table or landed input by name with its fixed schema."""
     if name not in SCHEMAS:

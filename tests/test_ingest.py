@@ -226,3 +226,35 @@ def test_ingest_ignores_partitioning(spark, small_dir, tmp_path):
         run_ingest(spark, raw.repartition(parts), read_tables(spark, small_dir), store)
         out.append(U.store_rows(read_store(spark, store)))
     assert out[0].exceptAll(out[1]).count() == 0 and out[1].exceptAll(out[0]).count() == 0
+
+
+def test_stream_reads_folder_tables_and_none_at_all(spark, small_dir, tmp_path):
+    for name in ("booking", "arrests", "inmates", "charges"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/full/{name}.parquet")
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/none/{name}.parquet")
+    pages = spark.read.schema(RESULT_PAGES).parquet(f"{small_dir}/result_pages.parquet")
+    pages.repartition(3).write.parquet(f"{tmp_path}/full/result_pages.parquet")
+    pages.limit(0).write.parquet(f"{tmp_path}/none/result_pages.parquet")
+    batch = jobs.ingest_result_pages(spark, small_dir, str(tmp_path / "batch"))
+    streamed = stream.ingest_stream(spark, str(tmp_path / "full"), str(tmp_path / "streamed"))
+    assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
+    untouched = stream.ingest_stream(spark, str(tmp_path / "none"), str(tmp_path / "untouched"))
+    stored = U.store_rows({n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("booking", "arrests", "inmates", "charges")})
+    assert untouched.exceptAll(stored).count() == 0 and untouched.count() == stored.count()
+
+
+def test_later_runs_write_only_what_they_change(spark, small_dir, tmp_path):
+    from custodia.operators import extract as X
+    from custodia.plans.ingest import run_ingest
+    from custodia.sources.tables import read_tables
+
+    out = str(tmp_path)
+    jobs.ingest_raw_entries(spark, small_dir, out)
+    listed = page([(person("000777009", Weight="150"), [])])
+    pages = pages_frame(spark, [(90, "latest", at(1), listed), (91, "latest", at(2), "<html></html>")])
+    version = run_ingest(spark, X.landed_entries(pages), read_tables(spark, small_dir), out)
+    for name in ("booking", "arrests", "inmates", "charges"):
+        assert spark.read.parquet(f"{version}/{name}.parquet").count() == 1
+    replay = run_ingest(spark, X.landed_entries(pages), read_tables(spark, small_dir), out)
+    assert spark.read.parquet(f"{replay}/booking.parquet").count() == 0
+    assert spark.read.parquet(f"{replay}/summary").first()["applied_entries"] == 1

@@ -5,7 +5,7 @@ from custodia.__main__ import jobs, main
 
 def test_runner_lists_jobs_that_return_tables():
     found = jobs()
-    for name in ("daily_arrivals", "ingest_raw_entries", "density_clusters", "ingest_stream", "charge_changes"):
+    for name in ("daily_arrivals", "ingest_raw_entries", "density_clusters", "ingest_stream", "charge_changes", "custody_census", "violent_booking_alerts"):
         assert name in found
     assert "train_and_save" not in found
 
