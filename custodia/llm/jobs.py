@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.llm import (
+    alignment,
     fingerprints,
     language,
     language_model,
@@ -71,3 +72,8 @@ def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     """Probability of every document under models learned from six of seven folds."""
     return language_model.score_documents(read(spark, location, "documents"))
+
+
+def token_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How two tokenizers' tokens align in every document, and how usual its links are."""
+    return alignment.alignment_scores(read(spark, location, "documents"), alignment.read_tokenizers())
