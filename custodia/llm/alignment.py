@@ -16,6 +16,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,35 +35,53 @@ from custodia.session import prepare, work_location
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # At most so many pairs are frequent; their counts are broadcast, and the others' joined.
 FREQUENT = 2**21
+REMEMBERED = 200_000
 ROW = "row bigint, doc_id bigint, "
 ALIGNED = ROW + "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs array<int>, times array<int>"
 
 
-def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
+def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens of each side up to the end of each group."""
-    i = j = 0
-    groups_a: list[int] = []
-    groups_b: list[int] = []
-    while i < len(ends_a):
-        run = 1
+    a, b = ends_a.tolist(), ends_b.tolist()
+    raw_a, raw_b = (ends.astype(np.int64).tobytes() for ends in (ends_a, ends_b))
+    starts_a, starts_b, lengths = [], [], []
+    i, j, last = 0, 0, len(a)
+    while i < last:
+        start, run, grows = i, 1, True
         while run:
-            same = ends_a[i : i + run]
-            if same and same == ends_b[j : j + run]:
-                groups_a += range(i + 1, i + len(same) + 1)
-                groups_b += range(j + 1, j + len(same) + 1)
-                i, j, run = i + len(same), j + len(same), run * 2
+            same = raw_a[8 * i : 8 * (i + run)]
+            if same and same == raw_b[8 * j : 8 * (j + run)]:
+                i, j = i + len(same) // 8, j + len(same) // 8
+                run = run * 2 if grows else run // 2
             else:
-                run //= 2
-        if i < len(ends_a):
-            while ends_a[i] != ends_b[j]:
-                if ends_a[i] < ends_b[j]:
+                run, grows = run // 2, False
+        if i > start:
+            starts_a.append(start)
+            starts_b.append(j - i + start)
+            lengths.append(i - start)
+        if i < last:
+            while a[i] != b[j]:
+                if a[i] < b[j]:
                     i += 1
                 else:
                     j += 1
+            starts_a.append(i)
+            starts_b.append(j)
+            lengths.append(1)
             i, j = i + 1, j + 1
-            groups_a.append(i)
-            groups_b.append(j)
-    return groups_a, groups_b
+    runs = np.array(lengths, np.int64)
+    nth = np.arange(1, runs.sum() + 1) - np.repeat(np.cumsum(runs) - runs, runs)
+    return tuple(np.repeat(np.array(starts, np.int64), runs) + nth for starts in (starts_a, starts_b))
+
+
+class Word(NamedTuple):
+    """The aligned tokens of a word: its groups as text, its links as raw integers, and their numbers."""
+
+    groups: str
+    links: bytes
+    n_a: int
+    n_b: int
+    n_groups: int
 
 
 class Aligner:
@@ -71,47 +92,84 @@ class Aligner:
         self.a = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=entries, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=model)
         self.size_b = self.b.get_piece_size()
+        pieces = list(map(self.b.id_to_piece, range(self.size_b)))
         self.bytes_a = [entry for entry, _ in sorted(entries.items(), key=lambda item: item[1])]
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
-            for i, piece in enumerate(map(self.b.id_to_piece, range(self.size_b)))
+            for i, piece in enumerate(pieces)
         ]
         self.lengths = [np.array(list(map(len, own))) for own in (self.bytes_a, self.bytes_b)]
+        # Both tokenizers start a new token at a space before a visible character,
+        # if no entry of the model holds a space behind another character.
+        apart = all(SPACE not in piece.lstrip(SPACE) for piece in pieces)
+        self.words = re.compile(r" \S[^ ]*" if apart else "(?s).+")
         # Decimal ids followed by each of the marks that can stand behind them.
         self.most = max(len(self.bytes_a), self.size_b)
-        self.marked = [f"{i}{mark}" for mark in ",|;" for i in range(self.most)]
-
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Ids of both tokenizers; none where a text cannot be told from them byte for byte."""
-        found = []
-        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            spaced = f" {text}"
-            a, raw = self.a.encode_ordinary(spaced) if text else [], spaced.encode()
-            joined = (b"".join(map(own.__getitem__, ids)) for own, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-            found.append((a, b) if text and all(own == raw for own in joined) else ([], []))
+        self.marked = [f"{i}{mark}" for mark in ",|;\n" for i in range(self.most)]
+        self.known: dict[str, Word | None] = {}
+        self.older: dict[str, Word | None] = {}
+
+    def align_texts(self, texts: list[str]) -> list[list[Word]]:
+        """The aligned words of each text; none where a tokenizer does not give back its bytes.
+
+        Words met before are looked up; all others are joined and aligned as one
+        text.  Where the tokenizers may join words, the whole text is one.
+        """
+        split = [self.words.findall(f" {text}") for text in texts]
+        split = [own if sum(map(len, own)) == len(text) + 1 else [f" {text}"] for own, text in zip(split, texts)]
+        wanted = set(chain.from_iterable(split))
+        found = {word: self.known[word] for word in wanted & self.known.keys()}
+        found |= {word: self.older[word] for word in (wanted - found.keys()) & self.older.keys()}
+        found |= self.align_words(list(wanted - found.keys()))
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        self.known |= {word: aligned for word, aligned in found.items() if len(word) < 64}
+        aligned = (list(map(found.__getitem__, own)) if text else [] for own, text in zip(split, texts))
+        return [[] if None in own else own for own in aligned]
+
+    def align_words(self, words: list[str]) -> dict[str, Word | None]:
+        """Each word's aligned tokens, or None if a tokenizer does not give back its bytes."""
+        found: dict[str, Word | None] = dict.fromkeys(words)
+        usable, ids = [], ([], [])
+        for word, b in zip(words, self.b.encode([word[1:] for word in words], num_threads=1)):
+            a, raw = self.a.encode_ordinary(word), word.encode()
+            if all(b"".join(map(own.__getitem__, side)) == raw for own, side in ((self.bytes_a, a), (self.bytes_b, b))):
+                usable.append(word)
+                ids[0].append(a)
+                ids[1].append(b)
+        if not usable:
+            return found
+        a, b = (np.array(list(chain.from_iterable(side)), np.int64) for side in ids)
+        cuts_a, cuts_b = (np.append(0, cuts) for cuts in align(np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])))
+        n_a, n_b = (np.array(list(map(len, side))) for side in ids)
+        # Words end at group ends, as both tokenizers end there.
+        last_groups = np.searchsorted(cuts_a, np.cumsum(n_a))
+        links, n_links = self.links(a, b, cuts_a, cuts_b)
+        ends = np.cumsum(n_links)[last_groups - 1]
+        parts = [links[start:end].tobytes() for start, end in zip(np.append(0, ends), ends)]
+        groups = self.written(a, b, cuts_a, cuts_b, last_groups).split("\n")
+        n_groups = np.diff(last_groups, prepend=0)
+        found.update(zip(usable, map(Word, groups, parts, n_a.tolist(), n_b.tolist(), n_groups.tolist())))
         return found
 
-    def groups(self, a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """For both sides, the number of tokens up to each group's end, from 0."""
-        ends = (np.cumsum(lengths[ids]).tolist() if ids else [] for lengths, ids in zip(self.lengths, (a, b)))
-        return tuple(np.array([0, *cuts], np.int64) for cuts in align(*ends))
-
-    def links(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> np.ndarray:
-        """Every link of two tokens in one group, as the number id_a * size_b + id_b."""
+    def links(self, a, b, cuts_a, cuts_b) -> tuple[np.ndarray, np.ndarray]:
+        """Every link of two tokens in one group, as the number id_a * size_b + id_b, and each group's number of links."""
         n_b = np.diff(cuts_b)
         n_links = np.diff(cuts_a) * n_b
         group = np.repeat(np.arange(len(n_b)), n_links)
         nth = np.arange(len(group)) - np.repeat(np.cumsum(n_links) - n_links, n_links)
-        return a[cuts_a[group] + nth // n_b[group]] * self.size_b + b[cuts_b[group] + nth % n_b[group]]
+        links = a[cuts_a[group] + nth // n_b[group]] * self.size_b + b[cuts_b[group] + nth % n_b[group]]
+        return links.astype(np.int32), n_links
 
-    def written(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
-        """The groups as text: ids of a group joined by commas, sides by a bar, groups by semicolons."""
+    def written(self, a, b, cuts_a, cuts_b, last_groups) -> str:
+        """The groups as text: ids joined by commas, sides by a bar, groups by semicolons, words by line ends."""
         text = np.empty(len(a) + len(b), np.int64)
         mark_a, mark_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        mark_a[cuts_a[1:] - 1], mark_b[cuts_b[1:] - 1] = self.most, 2 * self.most
-        text[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = a + mark_a
-        text[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = b + mark_b
-        return "".join(map(self.marked.__getitem__, text.tolist()))[:-1]
+        mark_a[cuts_a[1:] - 1], mark_b[cuts_b[1:] - 1] = 1, 2
+        mark_b[cuts_b[last_groups] - 1] = 3
+        text[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = a + self.most * mark_a
+        text[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = b + self.most * mark_b
+        return "".join(map(self.marked.__getitem__, text.tolist()))
 
 
 def read_tokenizers(folder: str | None = None) -> tuple[bytes, bytes]:
@@ -135,7 +193,7 @@ def aligner(tokenizers: tuple[bytes, bytes]) -> Aligner:
 
 
 def _run(docs: DataFrame, tokenizers: tuple[bytes, bytes], columns: str, result) -> DataFrame:
-    """Align each text; ``result`` turns aligner, ids and cuts into the columns after row and doc_id."""
+    """Align each text; ``result`` turns its words into the columns after row and doc_id."""
     sent = prepare(docs.sparkSession).sparkContext.broadcast(tokenizers)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
     names = [name.split()[0] for name in columns.split(", ")]
@@ -146,36 +204,35 @@ def _run(docs: DataFrame, tokenizers: tuple[bytes, bytes], columns: str, result)
         for batch in batches:
             texts = [text or "" for text in column(batch, "text")]
             for part in slices(texts):
-                found = [result(own, a, b, *own.groups(a, b)) for a, b in own.encode(texts[part])]
+                found = map(result, own.align_texts(texts[part]))
                 values = [pa.array(list(value), kind) for value, kind in zip(zip(*found), kinds[2:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], batch.column(1)[part], *values], names)
 
     return rows.mapInArrow(run, columns)
 
 
-def aligned_tokens(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFrame:
-    """Both encodings of each text and where their groups end.
+def _written(words: list[Word]) -> str:
+    return ";".join([word.groups for word in words])
 
-    Returns doc_id, ids_a, ids_b, and ends_a and ends_b: for each group, the
-    number of tokens up to its end.  Texts that are null, empty or not
-    reproduced byte for byte by both tokenizers have no tokens.
-    """
 
-    def result(own, a, b, cuts_a, cuts_b):
-        return a, b, cuts_a[1:], cuts_b[1:]
+def aligned_groups(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFrame:
+    """The groups of each text's tokens: doc_id, groups.
 
-    columns = ROW + "ids_a array<int>, ids_b array<int>, ends_a array<int>, ends_b array<int>"
-    return _run(docs, tokenizers, columns, result).drop("row")
+    ``1,2|3;4|5`` has two groups: ids 1 and 2 of the first tokenizer cover the
+    same bytes as id 3 of the second, and 4 the same as 5.  Texts that are null,
+    empty or not given back byte for byte by both tokenizers have no groups.
+    """
+    return _run(docs, tokenizers, ROW + "groups string", lambda words: (_written(words),)).drop("row")
 
 
-def _linked(own, a, b, cuts_a, cuts_b):
-    if not a:
+def _linked(words: list[Word]):
+    if not words:
         return 0, 0, 0, 0, "", [], []
-    tokens = np.array(a), np.array(b), cuts_a, cuts_b
-    links = own.links(*tokens)
+    links = np.frombuffer(b"".join([word.links for word in words]), np.int32)
     pairs, times = np.unique(links, return_counts=True)
-    written = hashlib.sha256(own.written(*tokens).encode()).hexdigest()
-    return len(a), len(b), len(cuts_a) - 1, len(links), written, pairs.astype(np.int32), times.astype(np.int32)
+    written = hashlib.sha256(_written(words).encode()).hexdigest()
+    n_a, n_b, n_groups = (sum([word[i] for word in words]) for i in (2, 3, 4))
+    return n_a, n_b, n_groups, len(links), written, pairs, times.astype(np.int32)
 
 
 def alignment_scores(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFrame:
@@ -184,7 +241,7 @@ def alignment_scores(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFr
     Returns doc_id, n_a, n_b, n_groups, n_links, n_best (links that no other
     link of the same first id outnumbers in the corpus), count_sum (documents
     that hold each link, summed over links) and groups_sha256.  Texts without
-    tokens (see ``aligned_tokens``) have zeros and ''.  Rows that repeat an id
+    tokens (see ``aligned_groups``) have zeros and ''.  Rows that repeat an id
     are documents of their own.
 
     Counts of frequent pairs are looked up in a table of bounded size.  Rare

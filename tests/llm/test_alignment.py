@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ def texts():
     syllables = ["an", "ter", "qu", "é", "ß", "ing", "漢", "🙂", "0", "42", "'s", "-", "."]
     words = ["".join(rng.choices(syllables, k=rng.randint(1, 5))) for _ in range(60)]
     made = [rng.choice([" ", "\n", "  "]).join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(80)]
-    odd = [None, "", " ", "a", "<|endoftext|> <s> </s>", "▁ marks", "tab\tand\r\nlines", "\x00", "a" * 3000, "é́ ﬁ"]
+    odd = [None, "", " ", "a", "a \n b\n\t c\u3000 d", "two  spaces", "end ", "<|endoftext|> <s> </s>", "▁ marks", "tab\tand\r\nlines", "\x00", "a" * 3000, "é́ ﬁ"]
     return made + odd + made[:5]
 
 
@@ -46,6 +47,10 @@ def plain_groups(text):
     return groups
 
 
+def written(groups):
+    return ";".join("|".join(",".join(map(str, side)) for side in sides) for sides in groups)
+
+
 # With few frequent pairs, most counts come from the join.
 @pytest.mark.parametrize("frequent", [2**21, 300])
 def test_scores_equal_a_plain_version(spark, monkeypatch, frequent):
@@ -59,11 +64,10 @@ def test_scores_equal_a_plain_version(spark, monkeypatch, frequent):
         most[a] = max(most[a], n)
     want = []
     for i, (group, own) in enumerate(zip(groups, links)):
-        text = ";".join("|".join(",".join(map(str, side)) for side in sides) for sides in group)
         best = sum(n for pair, n in own.items() if counts[pair] == most[pair[0]])
         total = sum(n * counts[pair] for pair, n in own.items())
         sizes = [sum(len(sides[s]) for sides in group) for s in (0, 1)]
-        digest = hashlib.sha256(text.encode()).hexdigest() if group else ""
+        digest = hashlib.sha256(written(group).encode()).hexdigest() if group else ""
         want.append((i, *sizes, len(group), sum(own.values()), best, total, digest))
     table = spark.createDataFrame([(i, text, "x", None) for i, text in enumerate(docs)], SCHEMA)
     found = ops.alignment_scores(table, ops.read_tokenizers()).collect()
@@ -71,12 +75,11 @@ def test_scores_equal_a_plain_version(spark, monkeypatch, frequent):
     assert sorted(map(tuple, found)) == want
 
 
-def test_groups_end_where_both_tokens_do(spark):
-    rows = [(None, "some text"), (1, None), (1, "other words here")]
-    found = ops.aligned_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), ops.read_tokenizers()).collect()
-    assert [row.doc_id for row in found] == [None, 1, 1] and found[1].ids_a == found[1].ends_a == []
-    for row, (_, text) in zip(found, rows):
-        assert len(row.ends_a) == len(row.ends_b) == len(plain_groups(text))
+def test_groups_are_written_out(spark):
+    rows = [(None, "some text, é"), (1, None), (1, "other words  here")]
+    found = ops.aligned_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), ops.read_tokenizers()).collect()
+    assert [row.doc_id for row in found] == [None, 1, 1]
+    assert [row.groups for row in found] == [written(plain_groups(text)) for _, text in rows]
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert ops.alignment_scores(empty, ops.read_tokenizers()).collect() == []
 
@@ -87,4 +90,5 @@ def test_runs_of_any_length_are_skipped():
         total = rng.randint(1, 80)
         ends = [sorted({*rng.sample(range(1, total + 1), rng.randint(1, total)), total}) for _ in range(2)]
         common = sorted(set(ends[0]) & set(ends[1]))
-        assert ops.align(*ends) == tuple([own.index(end) + 1 for end in common] for own in ends)
+        found = ops.align(*map(np.array, ends))
+        assert [cuts.tolist() for cuts in found] == [[own.index(end) + 1 for end in common] for own in ends]
