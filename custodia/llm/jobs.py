@@ -12,6 +12,7 @@ from custodia.llm import (
     line_runs,
     mixing,
     nearest,
+    repeats,
     secret_scan,
     sentencepieces,
     simhash,
@@ -77,3 +78,8 @@ def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
 def token_alignment(spark: SparkSession, location: str) -> DataFrame:
     """How two tokenizers' tokens align in every document, and how usual its links are."""
     return alignment.alignment_scores(read(spark, location, "documents"), alignment.read_tokenizers())
+
+
+def repeated_bytes(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of every document without byte strings of 200 or more that repeat anywhere."""
+    return repeats.removal_digests(read(spark, location, "documents"))

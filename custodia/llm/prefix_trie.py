@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custodia.llm import bitmaps
 from custodia.llm.batches import column
 from custodia.session import prepare, work_location
 
-# Cells for each prefix, and the most cells of a sketch row: 32 MB as bits.
-CELLS = 8
-MOST_CELLS = 2**28
+MOST_CELLS = bitmaps.MOST_CELLS
 SEEDS = (1, 2)
 # Parents with more than this share of all children are looked up by broadcast; at most 1,000 can be.
 HOT_SHARE = 0.001
@@ -69,32 +68,22 @@ def _cell(digest, seed: int, cells: int):
 
 def crowded_cells(paths: DataFrame, seed: int, cells: int) -> np.ndarray:
     """One row of the sketch: whether each cell counts more than one prefix."""
-    cell = paths.select(F.explode("digests").alias("digest")).select((_cell("digest", seed, cells) + 1).alias("cell"))
-    crowded = cell.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    bits = crowded.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")
-    )
-    found = np.zeros(cells // 8, np.uint8)
-    for row in bits.collect():
-        part = np.frombuffer(row["bits"], np.uint8)
-        start = (row["bucket"] - 1) * len(part)
-        found[start : start + len(part)] = part[: len(found) - start]
-    return found
+    cell = paths.select(F.explode("digests").alias("digest")).select(_cell("digest", seed, cells).alias("cell"))
+    return bitmaps.bitmap(cell.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), cells)
 
 
 def screened(paths: DataFrame) -> DataFrame:
     """Add ``n_shared``: how many leading prefixes may be in other conversations too."""
     spark = paths.sparkSession
     prefixes = paths.agg(F.sum(F.size("digests"))).first()[0] or 0
-    cells = min(max(2**15, 1 << (CELLS * prefixes).bit_length()), MOST_CELLS)
+    cells = bitmaps.cells_for(prefixes, MOST_CELLS)
     sketch = spark.sparkContext.broadcast([crowded_cells(paths, seed, cells) for seed in SEEDS])
 
     def count(batches):
         for batch in batches:
             shared = np.ones(sum(map(len, column(batch, "cells0"))), bool)
             for i, crowded in enumerate(sketch.value):
-                cell = batch.column(f"cells{i}").flatten().to_numpy()
-                shared &= (crowded[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
+                shared &= bitmaps.contains(crowded, batch.column(f"cells{i}").flatten().to_numpy())
             lengths = pa.compute.list_value_length(batch.column("cells0")).to_numpy(zero_copy_only=False)
             starts = np.cumsum(lengths) - lengths
             # The empty prefix leads every path, and is always grouped exactly.
