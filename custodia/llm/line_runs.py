@@ -6,7 +6,8 @@ suffixes that start with the same ``m`` lines lie side by side in the suffix
 array and form one interval with a longest common prefix of at least ``m``;
 two overlapping doubled names tell which interval a suffix is in.  ``m`` is
 chosen for each suffix as the fewest lines that hold ``min_words`` words.  The
-first suffix of an interval keeps its lines, the later copies lose them, and
+first suffix of an interval keeps its lines, the later copies lose them (but for
+lines that they share with the first), and
 lost lines next to each other make up the maximal repeated runs.
 """
 
@@ -78,9 +79,19 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         lines.select("doc_id", "text_key", F.inline(either)).filter("interval is not null")
     )
     intervals = (
-        suffixes.groupBy("interval").agg(F.min(place).alias("kept"), F.max(place).alias("last")).filter("kept < last")
+        suffixes.groupBy("interval")
+        .agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.min_by("end", place).alias("kept_end"))
+        .filter("kept < last")
+    )
+    # A copy that overlaps the kept one in its document starts behind it.
+    same = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key"))
+    start = F.when(same, F.greatest("start", F.col("kept_end") + 1)).otherwise(F.col("start"))
+    copies = (
+        suffixes.join(intervals, "interval")
+        .filter(place > F.col("kept"))
+        .select("doc_id", "text_key", start.alias("start"), "end")
+        .filter("start <= end")
     )
-    copies = suffixes.join(intervals, "interval").filter(place > F.col("kept")).select("doc_id", "text_key", "start", "end")
     document = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     reached = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -29,3 +29,28 @@ def test_stages_tell_rows_apart(spark):
     assert set(mixed) == set(plain) and sum(mixed.values()) == 18
     encoded = corpus_pipeline.token_ids(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert Counter(row.doc_id for row in encoded.collect()) == Counter(ids)
+
+
+def test_stages_do_not_depend_on_the_number_of_cores(spark, tmp_path, monkeypatch):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("aeilnorst ", k=150)) for _ in range(300)]
+    rows = [(i, texts[i % 250], "en", "ab"[i % 2], 150) for i in range(300)]
+    spark.createDataFrame(rows, SCHEMA).repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+
+    def grown(work):
+        def run(*args, **options):
+            found = work(*args, **options)
+            # Other executors join while the stage runs.
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", 3)
+            return found
+
+        return run
+
+    for stage, name in ((corpus_pipeline.one_of_each_group, "near_duplicates"), (corpus_pipeline.known_language, "language_predictions")):
+        want = sorted(map(tuple, stage(spark, docs, "").collect()))
+        with monkeypatch.context() as patch:
+            patch.setattr(corpus_pipeline, name, grown(getattr(corpus_pipeline, name)))
+            assert sorted(map(tuple, stage(spark, docs, "").collect())) == want
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert len(want) == 300
