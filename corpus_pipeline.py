@@ -20,9 +20,12 @@ from custodia.session import work_location
 def numbered(docs: DataFrame) -> DataFrame:
     """Add ``_row``, which tells rows apart whose doc_id is null or repeated.
 
-    It follows from a row's place in the stored table, so every read gives the same.
+    The numbers are stored with the rows before anything reads them: numbered
+    anew, rows would get others once the cluster has more or fewer cores.
     """
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    path = work_location(docs.sparkSession, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
