@@ -44,6 +44,23 @@ def reconcile_store(tables: dict[str, DataFrame], listings: DataFrame) -> DataFr
     return both.select("jail_id", F.explode(found).alias("item"), "page_id", "fetched_at").distinct()
 
 
+def lost_bookings(listings: DataFrame, booking: DataFrame) -> DataFrame:
+    """Bookings that only rejected pages list, so that the store never got them.
+
+    ``listings`` has jail_id, page_id, fetched_at, ``valid`` (the entry by
+    itself) and ``accepted`` (its page).  ``recoverable`` bookings have a valid
+    listing that only other entries of its page kept out.
+    """
+    seen = listings.where("jail_id <> ''").groupBy("jail_id").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count_distinct("page_id").alias("n_pages"),
+        F.bool_or("valid").alias("recoverable"),
+        F.bool_or("accepted").alias("accepted"),
+    )
+    return seen.where("NOT accepted").drop("accepted").join(booking.select("jail_id"), "jail_id", "left_anti")
+
+
 def covered_hours(fetches: DataFrame, hours: int = SEARCH_HOURS) -> DataFrame:
     """Hours of each UTC day that lie within ``hours`` before some fetch: day, hours_covered.
 

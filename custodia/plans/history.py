@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from custodia.functions import coerce as C
 from custodia.operators import history, reconcile
 from custodia.operators import upsert as ops
-from custodia.operators.extract import landed_entries
+from custodia.operators.extract import extract_kv_tables, landed_entries
 from custodia.plans.arrivals import daily_arrivals
 from custodia.plans.ingest import SEARCH_TYPES, read_pages, typed_landing
 from custodia.session import cut, prepare
@@ -38,6 +39,25 @@ def reconcile_store(spark: SparkSession, location: str) -> DataFrame:
     return reconcile.reconcile_store(read_tables(spark, location), accepted_listings(spark, location))
 
 
+def lost_bookings(spark: SparkSession, location: str) -> DataFrame:
+    """Bookings that landed pages show, but only pages that ingest rejects.
+
+    Pages that fail to extract as a whole still name bookings in their tables.
+    """
+    typed = typed_listings(spark, location)
+    accepted = F.min("valid").over(Window.partitionBy("page_id"))
+    columns = ("jail_id", "page_id", "fetched_at", "valid", "accepted")
+    entries = cut(typed.withColumn("accepted", accepted).select(*columns, "error"))
+    failed = entries.where("error IS NOT NULL").select("page_id", "fetched_at").distinct()
+    pages = read_pages(spark, location).join(failed.select("page_id"), "page_id", "left_semi")
+    named = extract_kv_tables(pages).join(failed, "page_id").select(
+        C.lookup(C.labels(F.col("fields")), "jail_id").alias("jail_id"), "page_id", "fetched_at",
+        F.lit(False).alias("valid"), F.lit(False).alias("accepted"),
+    )
+    listings = entries.where("error IS NULL").select(*columns).unionByName(named)
+    return reconcile.lost_bookings(listings, read_table(spark, location, "booking"))
+
+
 def arrival_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Daily arrivals, telling days without bookings from days that no search covered."""
     rejected = typed_listings(spark, location, ["latest"]).where(~F.col("valid")).select("page_id").distinct()

@@ -87,3 +87,33 @@ def test_predicted_features_differ_only_in_the_two_flags(spark, small_dir):
     assert len(got) == len(rule) and all(tuple(r)[:-2] == tuple(rule[r.booking_id])[:-2] for r in got)
     known = [r for r in got if r.drug is not None and rule[r.booking_id].drug is not None]
     assert sum(r.drug == rule[r.booking_id].drug for r in known) >= 0.9 * len(known)
+
+
+def test_time_held_matches_a_plain_version(spark, small_dir):
+    booking = spark.read.parquet(f"{small_dir}/booking.parquet").collect()
+    recorded = {r.booking_id: r.recorded for r in spark.read.parquet(f"{small_dir}/charges.parquet").collect()}
+    entries = jobs._censuses(spark, small_dir).collect()
+    listed = {((r.fetched_at, r.page_id), dict(r.fields).get("Jail Id")) for r in entries}
+    censuses = sorted({census for census, _ in listed})
+    held = {}
+    for census, jail_id in listed:
+        held[jail_id] = max(held.get(jail_id, census), census)
+    stays = {}
+    for b in booking:
+        if b.orig_booking_date is None or not censuses[0][0] <= b.orig_booking_date < censuses[-1][0]:
+            continue
+        after = [c for c in censuses if c[0] > b.orig_booking_date and c > held.get(b.jail_id, c[:0])]
+        days = ((after or censuses[-1:])[0][0] - b.orig_booking_date).days
+        bails = [c.bail for c in recorded.get(b.id) or [] if c.bail is not None]
+        size = None if not bails else 10 ** (len(str(sum(bails))) - 1) if sum(bails) else 0
+        stays.setdefault(size, []).append((days, bool(after)))
+    want = {}
+    for size, own in stays.items():
+        share = 1.0
+        for day in sorted({days for days, released in own if released}):
+            at_risk, released = sum(days >= day for days, _ in own), own.count((day, True))
+            share *= 1 - released / at_risk
+            want[size, day] = (at_risk, released, round(share, 9))
+    found = jobs.time_held_by_bail(spark, small_dir).collect()
+    assert {(r.bail_from, r.days): (r.at_risk, r.released, round(r.share_held, 9)) for r in found} == want
+    assert len(found) == len(want) > 20 and None in stays

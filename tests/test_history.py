@@ -126,3 +126,21 @@ def test_alerts_do_not_depend_on_arrival_or_restarts(spark, tmp_path):
     text = "Robbery, second degree"
     want = {"1": (2, "EARLIER, NAME", [text]), "2": (4, "QUILLFEATHER, ROWAN", [text])}
     assert final([0, 1, 2, 3, 4], "a") == want == final([3, 1, 4, 2, 0], "b")
+
+
+def test_lost_bookings_are_those_of_rejected_pages_alone(spark, small_dir, tmp_path):
+    at = lambda hour: dt.datetime(2021, 3, 1, hour, tzinfo=UTC)
+    heavy, stored = person("bad", Weight="heavy"), spark.read.parquet(f"{small_dir}/booking.parquet").first()["jail_id"]
+    broken = page([(person("in table"), []), (person(""), [])]).replace('id="sec2"', 'id="other"', 1)
+    pages = [
+        (1, at(1), page([(heavy, []), (person("lost"), []), (person("later"), []), (person(stored), [])])),
+        (2, at(2), page([(person("later"), [])])),
+        (3, at(3), page([(person("lost"), []), (heavy, [])])),
+        (4, at(4), broken),
+        (4, at(4), broken),
+    ]
+    spark.createDataFrame([(i, "latest", when, html) for i, when, html in pages], RESULT_PAGES).write.parquet(f"{tmp_path}/result_pages.parquet")
+    spark.read.parquet(f"{small_dir}/raw_entries.parquet").where("false").write.parquet(f"{tmp_path}/raw_entries.parquet")
+    spark.read.parquet(f"{small_dir}/booking.parquet").write.parquet(f"{tmp_path}/booking.parquet")
+    found = {(r.jail_id, naive(r.first_seen).hour, naive(r.last_seen).hour, r.n_pages, r.recoverable) for r in jobs.lost_bookings(spark, str(tmp_path)).collect()}
+    assert found == {("bad", 1, 3, 2, False), ("lost", 1, 3, 2, True), ("in table", 4, 4, 1, False)}
