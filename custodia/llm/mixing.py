@@ -49,7 +49,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most
         .withColumn("left", share * F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0)))
         .withColumn("sharing", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
         .withColumn("stops", F.col("left") / F.col("sharing") >= F.col("ratio"))
-        .withColumn("level", F.min(F.when(~F.col("stops"), F.col("left") / F.col("sharing"))).over(everything))
+        # The first source that does not stop sets the level; behind it the sums are too low.
+        .withColumn("level", F.max(F.when(~F.col("stops"), F.col("left") / F.col("sharing"))).over(everything))
         .select(
             "source", "source_size", F.when(F.col("stops"), F.col("limit")).otherwise(F.col("level") * F.col("weight")).alias("target")
         )
