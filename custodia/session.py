@@ -84,3 +84,14 @@ def cut(df: DataFrame) -> DataFrame:
 def work_location(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, for steps of long loops.
+
+    A checkpoint carries on what the optimizer derived about its columns, which
+    grows with every turn of a loop until planning takes longer than the work.
+    """
+    path = work_location(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,15 +1,4 @@
-"""HDBSCAN* cluster selection from a minimum spanning tree (NumPy).
-
-Campello, Moulavi and Sander (2013): the single-linkage hierarchy of the
-mutual-reachability spanning tree is condensed with a minimum cluster size,
-clusters are chosen by excess of mass, and each point gets a membership
-strength.  Points are weighted: a point of weight w stands for w identical
-rows whose copies link to each other at the point's own core distance.
-
-This works on the spanning tree only (one edge per point), after the
-quadratic distance work has been done on the executors; its input size is
-the number of distinct points, which callers bound.
-"""
+"""The cluster hierarchy built point by point in memory, to compare the library's result with."""
 
 from __future__ import annotations
 
