@@ -168,6 +168,29 @@ def test_replayed_pages_count_once(spark):
     assert X.extract_entries(frame).count() == 1
 
 
+def test_large_batches_are_extracted_a_few_pages_at_a_time():
+    import pyarrow as pa
+
+    html = page([(person("000000302"), [])]).ljust(X.PAGES_AT_ONCE // 2)
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(7)), "html": [html] * 7})
+    found = list(X.extracted(iter([batch]), X.page_entries, ["entry_pos", "fields", "charges", "error"]))
+    assert [rows.column("page_id").to_pylist() for rows in found] == [[0, 1], [2, 3], [4, 5], [6]]
+
+
+def test_parsed_pages_are_freed_at_once():
+    import gc
+
+    from custodia.functions.html import parse
+
+    gc.collect()
+    gc.disable()
+    try:
+        parse(page([(person("000000303"), [])] * 20))
+        assert gc.collect() < 100
+    finally:
+        gc.enable()
+
+
 def test_untidy_pages_give_no_entries(spark):
     import os
 
