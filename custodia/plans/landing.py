@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.operators import landing as ops
-from custodia.session import prepare
+from custodia.session import cut, prepare
 from custodia.sources.tables import read_table
 
 
@@ -25,9 +25,14 @@ def late_pages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def charge_changes(spark: SparkSession, location: str) -> DataFrame:
-    """Charges added and removed between consecutive listings of a booking."""
+    """Charges added and removed between consecutive listings of a booking.
+
+    Typing is the costly step and several steps read its result: it is kept.
+    """
     from custodia.operators.entries import distinct_entries, typed_entries
     from custodia.operators.history import charge_changes as changes
+    from custodia.operators.upsert import VERSION
 
     raw = read_table(prepare(spark), location, "raw_entries")
-    return changes(typed_entries(distinct_entries(raw)))
+    typed = typed_entries(distinct_entries(raw)).select("jail_id", *VERSION, "recorded", "valid")
+    return changes(cut(typed))

@@ -73,3 +73,8 @@ def test_a_repeated_charge_listed_once_less_is_a_change(spark):
     )
     found = {r.page_id: ([tuple(c) for c in r.added], [tuple(c) for c in r.removed]) for r in charge_changes(table).collect()}
     assert found == {3: ([], [theft]), 4: ([battery], [])}
+
+
+def test_charge_changes_type_each_entry_once(spark, small_dir):
+    plan = jobs.charge_changes(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "map_from_arrays" not in plan
