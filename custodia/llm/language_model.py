@@ -1,25 +1,34 @@
-"""Scores of documents under a unigram model and a byte model learned from the corpus."""
+"""Scores of documents under a unigram model and a byte model learned from the corpus.
+
+The byte model is prediction by partial matching (see ``ppm``).  Its trie is a
+table of n-grams.  The probability of a byte depends on the n-gram that ends
+there, so each distinct n-gram is coded once, and a document's score is a sum.
+"""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.llm.batches import column
 from custodia.llm.language import fold
-from custodia.llm.ppm import END, ORDER, START, Trie, count_grams, distinct_grams
+from custodia.llm.ppm import END, ORDER, START, Trie, count_grams, longest_grams, needed_grams
 from custodia.session import cut, prepare
 
 SHARE = 1e-6
+# N-grams are sent to every task down to this part of the share for tokens.
+GRAM_PART = 0.2
 TOKENS_AT_ONCE = 100_000
-LOT_BYTES = 100_000
-PRIOR = 2000
+# Characters whose n-grams are counted or looked up together.
+TEXT_AT_ONCE = 4_000_000
+# N-grams without training occurrences that one task codes.
+LOT_GRAMS = 100_000
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -50,43 +59,42 @@ def _token_counts(batches):
     yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], ["token", "n"])
 
 
-def _gathered(batches):
-    """Tokens and counts in lots of at least ``TOKENS_AT_ONCE``, but for the last."""
-    tokens, counts = [], []
+def _spelled(batches):
+    """Some texts at a time as the byte model codes them, with the places of their rows in the batch."""
     for batch in batches:
-        tokens += column(batch, "token")
-        counts += column(batch, "n")
-        if len(tokens) >= TOKENS_AT_ONCE:
-            yield tokens, counts
-            tokens, counts = [], []
-    if tokens:
-        yield tokens, counts
+        texts, places, size = [], [], 0
+        for place, text in enumerate(column(batch, "text")):
+            texts.append(b" ".join(tokens_of(text)))
+            places.append(place)
+            size += len(texts[-1])
+            if size >= TEXT_AT_ONCE:
+                yield batch, places, texts
+                texts, places, size = [], [], 0
+        if texts:
+            yield batch, places, texts
 
 
 def _gram_counts(batches):
-    for tokens, _ in _gathered(batches):
-        grams, totals = count_grams(tokens, [1] * len(tokens))
+    """Training occurrences of every n-gram; those of other documents count 0."""
+    for batch, places, texts in _spelled(batches):
+        held_out = column(batch, "held_out")
+        grams, totals = count_grams(texts, [0 if held_out[place] else 1 for place in places])
         yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(totals)], ["gram", "n"])
 
 
-def learn_grams(vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All n-grams of distinct training tokens with their counts, and the sums of those that are contexts.
+def learn_contexts(grams: DataFrame) -> DataFrame:
+    """Each context of ``grams (gram, n)`` with the sums that coding needs.
 
-    Each token counts once, since later ones are coded whole and reach no bytes.
+    ``n`` is how often it occurs, ``kinds`` how many bytes follow it, ``seen``
+    how often they do and ``excluded`` how often they follow the shorter context.
     """
-    grams = (
-        vocabulary.filter("n > 0")
-        .mapInArrow(_gram_counts, "gram bigint, n bigint")
-        .filter("gram is not null")
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-    )
+    known = grams.filter("n > 0")
     gram, tops = F.col("gram"), [1 << (8 * size) for size in range(ORDER + 1)]
     without_first = F.coalesce(*[F.when(gram < top << 16, gram.bitwiseAND(F.lit(top - 1)) + top) for top in tops])
     coded = F.col("own") != (START[0] | 1 << 8)
-    contexts = (
-        grams.select(gram.alias("own"), F.col("n").alias("times"), without_first.alias("shorter"))
-        .join(grams, F.col("shorter") == gram, "left")
+    sums = (
+        known.select(gram.alias("own"), F.col("n").alias("times"), without_first.alias("shorter"))
+        .join(known, F.col("shorter") == gram, "left")
         .groupBy(F.shiftright("own", 8).alias("gram"))
         .agg(
             F.count_if(coded).alias("kinds"),
@@ -94,155 +102,126 @@ def learn_grams(vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.sum(F.when(coded, F.col("n"))).alias("excluded"),
         )
     )
-    return grams, contexts
+    return sums.join(known, "gram", "left").select("gram", F.coalesce("n", F.lit(0)).alias("n"), "kinds", "seen", "excluded")
 
 
-def score_new(vocabulary: DataFrame, n_bytes: int) -> DataFrame:
-    """log10 of the probability that the trie gives each token without training occurrences.
+def score_new(new: DataFrame, grams: DataFrame, contexts: DataFrame, lots: int) -> DataFrame:
+    """(gram, score) of n-grams without training occurrences, whose bytes are coded by shorter contexts.
 
-    Tokens are dealt into lots of about ``LOT_BYTES``.  Each lot's n-grams are
-    joined to those of the corpus, so no task holds the whole trie.
+    They are dealt into lots.  What each lot looks up is joined to it, so no task
+    holds the whole trie.
     """
-    lot = F.pmod(F.xxhash64("token"), F.lit(n_bytes // LOT_BYTES + 1)).alias("lot")
-    new = vocabulary.filter("n = 0").select(lot, "token")
-    grams, contexts = learn_grams(vocabulary)
+    new = new.select(F.pmod(F.xxhash64("gram"), F.lit(lots)).alias("lot"), "gram")
 
     def wanted(table):
-        found = distinct_grams(table.column("token").to_pylist())
+        found = needed_grams(table.column("gram").to_numpy())
         return pa.table({"lot": pa.repeat(table.column("lot")[0], len(found)), "gram": found})
 
     def score(table, nodes):
         names = ("gram", "n", "kinds", "seen", "excluded")
-        trie = Trie.part(*(nodes.column(name).to_numpy() for name in names))
-        tokens = table.column("token").to_pylist()
-        return pa.table({"token": pa.array(tokens, pa.binary()), "score": trie.score(tokens)})
+        own = table.column("gram").to_numpy()
+        return pa.table({"gram": own, "score": Trie.part(*(nodes.column(name).to_numpy() for name in names)).code(own)})
 
+    sums = ("kinds", "seen", "excluded")
     nodes = (
         new.groupBy("lot")
         .applyInArrow(wanted, "lot bigint, gram bigint")
-        .join(grams, "gram", "left")
-        .join(contexts, "gram", "left")
+        .join(grams.filter("n > 0"), "gram", "left")
+        .join(contexts.select("gram", *sums), "gram", "left")
         .filter("n is not null or kinds is not null")
-        .select("lot", "gram", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n", "kinds", "seen", "excluded")])
+        .select("lot", "gram", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n", *sums)])
     )
-    return new.groupBy("lot").cogroup(nodes.groupBy("lot")).applyInArrow(score, "token binary, score double")
-
-
-def borders(tokens: list[bytes]) -> np.ndarray:
-    """For each token the two bytes before the space in front of it, and its first byte, as one number."""
-    data = np.frombuffer(END * 2 + b" " + b" ".join(tokens), np.uint8).astype(np.int32)
-    space = np.flatnonzero(data == ord(" "))
-    return data[space - 2] << 16 | data[space - 1] << 8 | data[space + 1]
-
-
-def _border_counts(batches):
-    for batch in batches:
-        found = [borders(tokens_of(text)) for text in column(batch, "text")]
-        if found:
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values, pa.int32()), pa.array(counts, pa.int64())], ["border", "n"])
+    return new.groupBy("lot").cogroup(nodes.groupBy("lot")).applyInArrow(score, "gram bigint, score double")
 
 
-def border_factors(found: np.ndarray, counts: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How much likelier a token's first byte is after the end of the token before it.
+def score_grams(grams: DataFrame) -> DataFrame:
+    """(gram, n, score): log10 of the probability of each n-gram's last byte, for the longest n-grams.
 
-    ``heads`` holds the share of each first byte without context.  A context of
-    two bytes escapes to its last one, and that to ``heads``.  Returns the row
-    of each context, and rows of one factor for each first byte.
+    ``grams`` holds all n-grams with their training occurrences ``n``, which may be 0.
     """
-
-    def blend(table, shorter):
-        kinds = (table > 0).sum(axis=1, keepdims=True)
-        return np.where(kinds > 0, (table + kinds * shorter) / np.maximum(table.sum(axis=1, keepdims=True) + kinds, 1), shorter)
-
-    one = blend(np.bincount(found & 0xFFFF, counts, 1 << 16).reshape(256, 256), heads)
-    contexts, at = np.unique(found >> 8, return_inverse=True)
-    two = blend(np.bincount(at << 8 | found & 0xFF, counts, len(contexts) << 8).reshape(-1, 256), one[contexts & 0xFF])
-    rows = len(contexts) + (np.arange(1 << 16) & 0xFF)
-    rows[contexts] = np.arange(len(contexts))
-    shares = np.concatenate([two, one])
-    return rows, np.where(heads > 0, shares / np.where(heads > 0, heads, 1), 1).astype(np.float32)
+    contexts = cut(learn_contexts(grams))
+    begins = [F.shiftright("gram", 8 * size) == (START[0] | 1 << 8) for size in range(1, ORDER)]
+    longest = grams.filter((F.col("gram") >= 1 << (8 * (ORDER + 1))) | F.greatest(*begins))
+    known = longest.filter("n > 0").withColumn("context", F.shiftright("gram", 8))
+    above = contexts.select(F.col("gram").alias("context"), (F.col("n") + F.col("kinds")).alias("all"))
+    known = known.join(above, "context").select("gram", "n", F.log10(F.col("n") / F.col("all")).alias("score"))
+    new = longest.filter("n = 0")
+    coded = score_new(new, grams, contexts, new.count() // LOT_GRAMS + 1)
+    return known.unionByName(coded.withColumn("n", F.lit(0).cast("bigint")))
+
+
+def _byte_scores(marked: DataFrame, grams: DataFrame, share: float) -> DataFrame:
+    """Parts of each row's score: (row, score), to be summed."""
+    scored = cut(score_grams(grams))
+    total = scored.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    is_frequent = F.col("n") >= max(1, share * total)
+    table = scored.filter(is_frequent).select("gram", "score").toArrow()
+    order = np.argsort(table.column("gram").to_numpy())
+    frequent = marked.sparkSession.sparkContext.broadcast([table.column(name).to_numpy()[order] for name in ("gram", "score")])
+
+    def look_up(batches):
+        known, scores = frequent.value
+        for batch, places, texts in _spelled(batches):
+            rows = batch.column("row").to_numpy()[places]
+            longest, starts = longest_grams(texts)
+            index, distinct = pd.factorize(longest)
+            at = np.searchsorted(known, distinct)
+            found = np.append(known, 0)[at] == distinct
+            logs = np.where(found, np.append(scores, 0)[at], 0)[index]
+            # The mark that starts a text is not coded.
+            found |= distinct == (START[0] | 1 << 8)
+            rare = np.flatnonzero(~found[index])
+            owners = np.repeat(rows, np.diff(starts))[rare]
+            # One row for what is known of each text, under a number that is no n-gram, and one for each rare n-gram.
+            values = [(rows, owners), (-1 - rows, longest[rare]), (np.add.reduceat(logs, starts[:-1]), np.zeros(len(rare)))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(value)) for value in values], ["row", "gram", "own"])
+
+    rare = scored.filter(~is_frequent).select("gram", F.col("score").alias("gram_score"))
+    parts = marked.select("row", "text").mapInArrow(look_up, "row bigint, gram bigint, own double")
+    return parts.join(rare, "gram", "left").select("row", (F.col("own") + F.coalesce("gram_score", F.lit(0.0))).alias("score"))
 
 
 def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, share: float = SHARE) -> DataFrame:
     """Score every document after learning from those outside one fold.
 
     ``base_score`` is the log10 probability under token frequencies with one
-    added to each count, ``score`` that under prediction by partial matching.
-    A null text counts as empty and has the end as its only token.
-
-    The longest context of the model is the whole token: one met in training is
-    coded by its count, and a new one escapes to the trie of byte contexts.
-    Either is made likelier or less likely by how often its first byte follows
-    the last two bytes of the token before it, so the order of words counts.
-    The model adapts to each document: the learned distribution
-    counts as ``PRIOR`` tokens that came before, and each token of the document
-    adds to it, so that what a document repeats becomes likelier.
+    added to each count, ``score`` that under prediction by partial matching:
+    every byte of the tokens, the spaces between them and the end is coded after
+    the bytes before it, also across words.  A null text counts as empty and has
+    the end as its only token.  Repeated rows are documents of their own.
 
     Tokens that make up at least ``share`` of the training tokens are sent to
     every task: at most ``1 / share``.  Rarer tokens are joined by a shuffle,
-    where by this choice none is frequent, and so are all n-grams.
+    where by this choice none is frequent.  So are n-grams, with ``GRAM_PART``
+    of this share.
     """
     spark = prepare(docs.sparkSession)
     marked = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "text", (fold(F.col("doc_id"), folds) == held_out_fold).alias("held_out")
     )
-    vocabulary = cut(
-        marked.select("text", "held_out").mapInArrow(_token_counts, "token binary, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    )
-    total, kinds, new_bytes = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)),
-        F.count_if(F.col("n") > 0),
-        F.coalesce(F.sum(F.when(F.col("n") == 0, F.length("token"))), F.lit(0)),
-    ).first()
-    known = vocabulary.filter("n > 0").select("token", "n", F.log10(F.col("n") / float(total + kinds or 1)).alias("score"))
-    escape = math.log10((kinds or 1) / (total + kinds or 1))
-    new = score_new(vocabulary, new_bytes).select("token", F.lit(0).cast("bigint").alias("n"), (F.col("score") + escape).alias("score"))
-    scored = cut(known.unionByName(new))
-
-    heads = np.zeros(256)
-    for head, n in vocabulary.filter("n > 0").groupBy(F.substring("token", 1, 1)).agg(F.sum(F.col("n") + 1)).collect():
-        heads[head[0]] = n / (total + kinds)
-    pairs = marked.filter("not held_out").select("text").mapInArrow(_border_counts, "border int, n bigint")
-    pairs = pairs.groupBy("border").agg(F.sum("n").alias("n")).toArrow()
-    factors = spark.sparkContext.broadcast(border_factors(pairs.column("border").to_numpy(), pairs.column("n").to_numpy(), heads))
+    texts = marked.select("text", "held_out")
+    vocabulary = cut(texts.mapInArrow(_token_counts, "token binary, n bigint").groupBy("token").agg(F.sum("n").alias("n")))
+    total, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    grams = cut(texts.mapInArrow(_gram_counts, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
 
     is_frequent = F.col("n") >= max(1, share * total)
-    table = scored.filter(is_frequent).toArrow()
-    counts = table.column("n").to_numpy()
-    frequent = spark.sparkContext.broadcast(
-        (
-            {token: i for i, token in enumerate(table.column("token").to_pylist())},
-            np.append(np.log10(counts + 1.0), 0),
-            np.append(10 ** table.column("score").to_numpy(), 0),
-        )
-    )
+    table = vocabulary.filter(is_frequent).toArrow()
+    logs = np.log10(table.column("n").to_numpy() + 1.0).tolist()
+    frequent = spark.sparkContext.broadcast(dict(zip(table.column("token").to_pylist(), logs)))
 
     def partial_scores(batches):
-        places, logs, shares = frequent.value
-        contexts, likelier = factors.value
+        known = frequent.value
         for batch in batches:
             rows = []
             for text in column(batch, "text"):
                 tokens = tokens_of(text)
-                at = np.fromiter(map(places.get, tokens, repeat(-1)), np.int64, len(tokens))
-                missing = np.flatnonzero(at < 0)
-                rare: dict[bytes, int] = {}
-                own = at.copy()
-                own[missing] = [-1 - rare.setdefault(tokens[i], len(rare)) for i in missing]
-                times = earlier_times(own)
-                # A rare token's learned share is joined later, for its first place in the document.
-                learned = np.where((at < 0) & (times == 0), 1.0, shares[at])
-                border = borders(tokens)
-                learned *= likelier[contexts[border >> 8], border & 0xFF]
-                score = np.log10((PRIOR * learned + times) / (PRIOR + np.arange(len(tokens)))).sum()
-                repeats = np.bincount(-1 - own[missing], minlength=len(rare)).tolist()
-                known = len(tokens) - len(missing)
-                rows.append((len(tokens), known, float(logs[at].sum()), float(score), list(rare), repeats))
+                found = [known[token] for token in tokens if token in known]
+                rare = Counter(token for token in tokens if token not in known) if len(found) < len(tokens) else {}
+                rows.append((len(tokens), len(found), math.fsum(found), list(rare), list(rare.values())))
             values = [pa.array(list(value), kind) for value, kind in zip(zip(*rows), KINDS)] if rows else [pa.array([], kind) for kind in KINDS]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(3)] + values, NAMES)
 
-    own = F.struct("doc_id", "held_out", "n_tokens", "n_known", "logs", "score")
+    own = F.struct("doc_id", "held_out", "n_tokens", "n_known", "logs")
     parts = (
         marked.select("row", "doc_id", "held_out", "text")
         .mapInArrow(partial_scores, SCHEMA)
@@ -254,15 +233,16 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, sha
             F.coalesce("found.rare", F.concat(F.lit(END * 2), F.col("row").cast("string").cast("binary"))).alias("token"),
         )
     )
-    rare = scored.filter(~is_frequent).select("token", "n", F.col("score").alias("token_score"))
+    rare = vocabulary.filter(~is_frequent)
+    tokens = parts.join(rare, "token", "left").select("row", "own", "times", "n", F.lit(None).cast("double").alias("score"))
     summed = (
-        parts.join(rare, "token", "left")
+        tokens.unionByName(_byte_scores(marked, grams, share * GRAM_PART), allowMissingColumns=True)
         .groupBy("row")
         .agg(
             F.first("own", ignorenulls=True).alias("own"),
             F.coalesce(F.sum(F.when(F.col("n") > 0, F.col("times"))), F.lit(0)).alias("n_known"),
             F.coalesce(F.sum(F.col("times") * F.log10(F.col("n") + 1)), F.lit(0.0)).alias("logs"),
-            F.coalesce(F.sum("token_score"), F.lit(0.0)).alias("score"),
+            F.sum("score").alias("score"),
         )
     )
     return summed.select(
@@ -272,13 +252,13 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, sha
         (F.col("own.n_known") + F.col("n_known")).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("own.logs") + F.col("logs") - F.col("own.n_tokens") * math.log10(total + kinds + 1)).alias("base_score"),
-        (F.col("own.score") + F.col("score")).alias("score"),
+        "score",
     )
 
 
-NAMES = ["row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare", "times"]
-KINDS = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+NAMES = ["row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "rare", "times"]
+KINDS = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
 SCHEMA = (
     "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
-    "logs double, score double, rare array<binary>, times array<bigint>"
+    "logs double, rare array<binary>, times array<bigint>"
 )

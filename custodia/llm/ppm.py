@@ -1,9 +1,9 @@
 """Prediction by partial matching over bytes, as a trie of weighted n-grams.
 
-A token is coded byte by byte.  The trie holds how often each byte followed
-each context of up to ``ORDER`` bytes of the same token.  A byte that the
-longest known context has not seen is coded by an escape to the next shorter
-context, where the bytes of the longer one are excluded.
+A text is coded byte by byte.  The trie holds how often each byte followed
+each context of up to ``ORDER`` bytes, across the spaces between words.  A byte
+that the longest known context has not seen is coded by an escape to the next
+shorter context, where the bytes of the longer one are excluded.
 """
 
 from __future__ import annotations
@@ -18,42 +18,54 @@ START, STOP, END = b"\t", b" ", b"\n"
 EMPTY = 1
 
 
-def _layout(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all tokens with their marks, and where each token starts.
+def _layout(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts with their marks, and where each text starts.
 
-    ``END`` closes a text and is a token by itself; every other one ends in ``STOP``.
+    A text that ``END`` does not close, such as a word by itself, ends in ``STOP``.
     """
-    marked = [START + token if token == END else START + token + STOP for token in tokens]
-    starts = np.cumsum([0] + [len(token) for token in marked])
-    return np.frombuffer(b"".join(marked), np.uint8).astype(np.int64), starts
+    marked = [START + text if text.endswith(END) else START + text + STOP for text in texts]
+    starts = np.cumsum([0] + [len(text) for text in marked])
+    return np.frombuffer(b"".join(marked), np.uint8), starts
 
 
-def _grams(data: np.ndarray, starts: np.ndarray):
-    """For each length, the n-gram that ends at each byte, or 0 where the token is too short.
+def _ending(grams: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of each n-gram, or 0 where it is shorter."""
+    top = np.int64(1) << (8 * size)
+    return np.where(grams >= top, grams & (top - 1) | top, 0)
 
-    An n-gram is its bytes as one number behind a leading 1.
+
+def longest_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the marked texts the longest n-gram that ends there, and where each text starts.
+
+    An n-gram is its bytes as one number behind a leading 1.  It has one byte
+    more than the longest context, or begins at the start of its text.
     """
-    place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
-    gram = np.zeros(len(data), np.int64)
-    for size in range(1, ORDER + 2):
-        gram[size - 1 :] += data[: max(0, len(data) - size + 1)] << (8 * (size - 1))
-        yield np.where(place >= size - 1, gram | (1 << (8 * size)), 0)
-
-
-def count_grams(tokens: list[bytes], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams of the tokens and how often they occur, each token as often as counted."""
-    data, starts = _layout(tokens)
-    weights = np.repeat(np.array(counts, float), np.diff(starts))
-    grams = np.concatenate(list(_grams(data, starts)))
-    index, distinct = pd.factorize(grams)
-    totals = np.bincount(index, np.tile(weights, ORDER + 1), len(distinct)).astype(np.int64)
+    data, starts = _layout(texts)
+    grams = np.full(len(data), np.int64(1) << (8 * (ORDER + 1)))
+    for back in range(min(ORDER + 1, len(data))):
+        grams[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
+    for size in range(1, ORDER + 1):
+        at = starts[:-1] + size - 1
+        at = at[at < starts[1:]]
+        grams[at] = _ending(grams[at], size)
+    return grams, starts
+
+
+def count_grams(texts: list[bytes], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of the texts and how often they occur, each text as often as counted."""
+    grams, starts = longest_grams(texts)
+    index, longest = pd.factorize(grams)
+    times = np.bincount(index, np.repeat(np.array(counts, float), np.diff(starts)), len(longest))
+    index, distinct = pd.factorize(np.concatenate([_ending(longest, size) for size in range(1, ORDER + 2)]))
+    totals = np.bincount(index, np.tile(times, ORDER + 1), len(distinct)).astype(np.int64)
     return distinct[distinct > 0], totals[distinct > 0]
 
 
-def distinct_grams(tokens: list[bytes]) -> np.ndarray:
-    """All n-grams that coding the tokens looks up, and the empty one."""
-    grams = pd.unique(np.concatenate([[EMPTY], *_grams(*_layout(tokens))]))
-    return grams[grams > 0]
+def needed_grams(grams: np.ndarray) -> np.ndarray:
+    """All n-grams that coding the last bytes of ``grams`` looks up, and the empty one."""
+    endings = [_ending(grams, size) for size in range(1, ORDER + 2)]
+    found = pd.unique(np.concatenate([[EMPTY], *endings, *(ending >> 8 for ending in endings)]))
+    return found[found > 0]
 
 
 @dataclass
@@ -106,25 +118,30 @@ class Trie:
         at[at == len(self.grams)] = 0
         return np.where(self.grams[at] == grams, at, -1)
 
-    def score(self, tokens: list[bytes]) -> np.ndarray:
-        """log10 of each token's probability."""
-        if not tokens:
-            return np.zeros(0)
-        data, starts = _layout(tokens)
-        found = [self.find(grams) for grams in _grams(data, starts)]
-        coded = np.delete(np.arange(len(data)), starts[:-1])
-        logs = np.zeros(len(data))
-        open_, longer = np.ones(len(coded), bool), np.full(len(coded), -1)
+    def code(self, grams: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each n-gram's last byte after those before it."""
+        logs = np.zeros(len(grams))
+        open_, longer = np.ones(len(grams), bool), np.full(len(grams), -1)
         for size in range(ORDER, -1, -1):
-            context = found[size - 1][coded - 1] if size else np.full(len(coded), len(self.grams))
+            found = _ending(grams, size + 1)
+            context = self.find(found >> 8) if size else np.full(len(grams), len(self.grams))
             now = np.flatnonzero(open_ & (context >= 0))
-            own, symbol = context[now], found[size][coded[now]]
+            own, symbol = context[now], self.find(found[now])
             barred = np.where(longer[now] >= 0, self.excluded[longer[now]], 0)
             all_ = self.followers[own] + self.kinds[own] - barred
             hit = symbol >= 0
             share = np.where(hit, self.counts[symbol] if len(self.counts) else 0, all_ - self.seen[own] + barred)
-            logs[coded[now]] += np.log10(share / np.where(all_ > 0, all_, 1), where=all_ > 0, out=np.zeros(len(now)))
+            logs[now] += np.log10(share / np.where(all_ > 0, all_, 1), where=all_ > 0, out=np.zeros(len(now)))
             open_[now[hit]] = False
             longer[now] = own
-        logs[coded[open_]] -= np.log10(257 - self.kinds[-1])
+        logs[open_] -= np.log10(257 - self.kinds[-1])
+        return logs
+
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """log10 of each text's probability."""
+        if not texts:
+            return np.zeros(0)
+        grams, starts = longest_grams(texts)
+        logs = self.code(grams)
+        logs[starts[:-1]] = 0
         return np.add.reduceat(logs, starts[:-1])

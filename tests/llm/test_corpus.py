@@ -7,10 +7,10 @@ from collections import Counter
 
 import numpy as np
 
-from custodia.llm.language_model import border_factors, earlier_times, score_documents, score_new, tokens_of
+from custodia.llm.language_model import earlier_times, learn_contexts, score_documents, score_grams, score_new, tokens_of
 from custodia.llm.line_runs import deduplicate_lines
 from custodia.llm.mixing import mix, mixture, source_targets
-from custodia.llm.ppm import END, Trie, count_grams
+from custodia.llm.ppm import END, START, Trie, count_grams, longest_grams
 
 SCHEMA = "doc_id bigint, text string, source string, n_lines string"
 
@@ -189,17 +189,36 @@ def test_new_words_meet_every_gram(spark):
     new = sorted({word[::-1] + "x" for word in words[:50]} - set(words))
     learned = [i for i in range(100, 160) if zlib.crc32(str(i).encode()) % 7 != 2]
     rows = [(i, " ".join(words[k :: len(learned)]), None, None) for k, i in enumerate(learned)] + [(held_out, " ".join(new), None, None)]
-    vocabulary = spark.createDataFrame([(w.encode(), 1) for w in {*words, "\n"}] + [(w.encode(), 0) for w in new], "token binary, n bigint")
-    plain = Trie.build(*count_grams([w.encode() for w in {*words, "\n"}], [1] * len({*words, "\n"})))
-    for n_bytes in (0, 10**6):
-        found = {bytes(row.token): row.score for row in score_new(vocabulary, n_bytes).collect()}
-        assert sorted(found) == [w.encode() for w in new]
-        assert np.allclose([found[w.encode()] for w in new], plain.score([w.encode() for w in new]))
+    known = [w.encode() for w in {*words, "\n"}]
+    plain = Trie.build(*count_grams(known, [1] * len(known)))
+    counts = count_grams([*known, *[w.encode() for w in new]], [1] * len(known) + [0] * len(new))
+    grams = spark.createDataFrame([(int(gram), int(n)) for gram, n in zip(*counts)], "gram bigint, n bigint")
+    unseen = grams.filter("n = 0")
+    for lots in (1, 10):
+        found = {row.gram: row.score for row in score_new(unseen, grams, learn_contexts(grams), lots).collect()}
+        assert len(found) == unseen.count() > 50
+        assert np.allclose(list(found.values()), plain.code(np.array(list(found))))
+    scores = {row.gram: row.score for row in score_grams(grams).collect()}
+    for w in new:
+        assert math.isclose(sum(scores[gram] for gram in longest_grams([w.encode()])[0][1:].tolist()), plain.score([w.encode()])[0])
     table = spark.createDataFrame(rows, SCHEMA)
     one, other = ({row.doc_id: row.score for row in score_documents(table, share=share).collect()} for share in (1e-6, 0.01))
     assert abs(one[held_out] - other[held_out]) < 1e-6
 
 
+def test_every_byte_is_coded_after_those_before_it(spark):
+    """Known words too: a document's score is that of one trie over the whole training texts."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeinrst", k=rng.randint(1, 6))) for _ in range(80)]
+    rows = [(i, " ".join(rng.choices(words, k=rng.randint(0, 60))), None, None) for i in range(60)] + [(None, None, None, None), (7, "Ab\t é", None, None)]
+    coded = [b" ".join(tokens_of(text)) for _, text, *_ in rows]
+    learned = [text for (i, *_), text in zip(rows, coded) if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
+    trie = Trie.build(*count_grams(learned, [1] * len(learned)))
+    for share in (1e-6, 0.02):
+        found = sorted(row.score for row in score_documents(spark.createDataFrame(rows, SCHEMA), share=share).collect())
+        assert np.allclose(found, np.sort(trie.score(coded)))
+
+
 def test_word_order_counts(spark):
     rng = random.Random(5)
     pairs = [f"{a}en {b}ul" for a in "bcdf" for b in "klmn"]
@@ -212,12 +231,15 @@ def test_word_order_counts(spark):
 
 
 def test_first_bytes_after_a_context_sum_to_one():
-    heads = np.zeros(256)
-    heads[[97, 98, 99]] = 0.5, 0.3, 0.2
-    found = np.array([120 << 16 | 121 << 8 | 97, 120 << 16 | 121 << 8 | 98, 122 << 16 | 121 << 8 | 99])
-    contexts, factors = border_factors(found, np.array([5, 1, 2]), heads)
-    assert np.allclose((factors * heads).sum(axis=1), 1)
-    assert factors[contexts[120 << 8 | 121], 97] > 1 > factors[contexts[120 << 8 | 121], 99]
+    """What follows the end of a word takes up the whole probability, and depends on that word."""
+    texts = [b"xy a \n", b"xy b \n", b"zy c \n"]
+    trie = Trie.build(*count_grams(texts, [5, 1, 2]))
+    context = int.from_bytes(b"\x01" + START + b"xy ")
+    after = 10 ** trie.code(np.array([context << 8 | byte for byte in range(256) if byte != START[0]]))
+    # The bytes of the shorter contexts are excluded once seen; those never seen share the rest.
+    assert 0.9 < after.sum() <= 1 + 1e-9
+    other = 10 ** trie.code(np.array([int.from_bytes(b"\x01" + START + b"zy ") << 8 | byte for byte in b"abc"]))
+    assert after[ord("a") - 1] > other[0] and other[2] > after[ord("c") - 1]
 
 
 def test_earlier_times():
