@@ -50,9 +50,9 @@ def coerce_entries(raw: DataFrame) -> DataFrame:
 def validate_entries(raw: DataFrame) -> DataFrame:
     """One row per distinct (page_id, entry_pos, rule) broken."""
     typed = typed_entries(distinct_entries(raw))
-    return typed.select(
-        "page_id", "entry_pos", F.col("jail_id"), F.explode("rules").alias("rule")
-    )
+    # A plain explode first filters on the rules, which works them out a second time.
+    broken = typed.select("page_id", "entry_pos", F.col("jail_id"), F.explode_outer("rules").alias("rule"))
+    return broken.where("rule IS NOT NULL")
 
 
 # DuckDB statements of the same typing and validation, over `raw_entries`.

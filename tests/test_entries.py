@@ -244,3 +244,9 @@ def test_numbers_too_large_for_the_store_break_their_rule(spark):
     )
     rules = views.select(C.broken_rules(F.col("f"), F.col("c")).alias("r")).first().r
     assert {"weight_not_integer", "bail_not_integer"} <= set(rules)
+
+
+def test_rules_are_worked_out_once(spark):
+    """Listing the broken rules adds no filter that repeats the typing."""
+    plan = E.validate_entries(spark.createDataFrame([], RAW_ENTRIES))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("missing_charge_key") == 1
