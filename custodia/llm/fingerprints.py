@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodia.llm.batches import column
+from custodia.llm.batches import column, parts
 from custodia.session import prepare
 
 GRAM = 12
@@ -73,9 +73,13 @@ def likeness(one: set[int], other: set[int]) -> float:
 
 
 def _compare(batches):
-    """Rows arrive in order; each document is done when its successor appears."""
+    """Rows arrive in order; each document is done when its successor appears.
+
+    Fingerprints take several times the memory of their texts, so rows are handed
+    on after a few texts each.
+    """
     waiting = None
-    for batch in batches:
+    for batch in parts(batches):
         out = []
         for place, border, doc_id, text in zip(*(column(batch, c) for c in ("stretch", "border", "doc_id", "text"))):
             hashes, positions = winnow(text)
