@@ -21,10 +21,11 @@ def numbered(docs: DataFrame) -> DataFrame:
     """Add ``_row``, which tells rows apart whose doc_id is null or repeated.
 
     The numbers are stored with the rows before anything reads them: numbered
-    anew, rows would get others once the cluster has more or fewer cores.
+    anew, rows would get others once the cluster has more or fewer cores.  This
+    copy of all texts lasts as long as the job, so it is packed tightly.
     """
     path = work_location(docs.sparkSession, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on rows whose ids are missing or repeated."""
 
+import os
 import random
 from collections import Counter
 
@@ -54,3 +55,14 @@ def test_stages_do_not_depend_on_the_number_of_cores(spark, tmp_path, monkeypatc
             assert sorted(map(tuple, stage(spark, docs, "").collect())) == want
         spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
     assert len(want) == 300
+
+
+def test_numbered_rows_are_packed_tightly(spark, tmp_path):
+    words = [f"word{i * i % 997}" for i in range(5000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i:] + words[:i])) for i in range(50)], "doc_id bigint, text string").coalesce(1)
+    docs.write.option("compression", "snappy").parquet(str(tmp_path / "plain"))
+    plain, packed = (
+        sum(os.path.getsize(name.removeprefix("file://")) for name in table.inputFiles())
+        for table in (spark.read.parquet(str(tmp_path / "plain")), corpus_pipeline.numbered(docs))
+    )
+    assert packed < 0.8 * plain
