@@ -35,8 +35,11 @@ def booking_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 def reconcile_store(spark: SparkSession, location: str) -> DataFrame:
-    """Stored values that differ from the last accepted listing of their booking."""
-    return reconcile.reconcile_store(read_tables(spark, location), accepted_listings(spark, location))
+    """Stored values that differ from the last accepted listing of their booking.
+
+    Only the last listing counts, so landed copies of a page need no sorting out before.
+    """
+    return reconcile.reconcile_store(read_tables(spark, location), ops.gate_pages(typed_listings(spark, location)))
 
 
 def lost_bookings(spark: SparkSession, location: str) -> DataFrame:

@@ -52,6 +52,11 @@ def test_history_keeps_every_version(spark, scale):
     assert sorted(got, key=lambda row: row[:2]) == sorted(want, key=lambda row: row[:2])
 
 
+def test_reconciling_sorts_out_no_copies_first(spark, small_dir):
+    plan = jobs.reconcile_store(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(" not in plan and plan.count("max_by(") == 1
+
+
 def test_store_reconciles_with_its_source(spark, small_dir, tmp_path):
     last = {jail_id: (place, values) for jail_id, place, values in landed_listings(spark, small_dir)}
     names = {"booking": ("orig_booking_date", "latest_charge_date"), "arrests": ("arrest_date", "agency", "location"), "charges": ("recorded",)}
